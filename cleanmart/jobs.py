@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleanmart.operators.contracts import publish_contracted
-from cleanmart.plans import analysis, audit, marts, staging
+from cleanmart.plans import analysis, audit, marts, refresh, staging
 from cleanmart.plans.build import CONTRACTS, Models, stored_order
-from cleanmart.session import warehouse_dir
+from cleanmart.session import path_join, warehouse_dir, warehouse_root
 from cleanmart.sources.store import publish_table, scan_table
 from cleanmart.sources.tables import read_raw, read_raw_tables
 
@@ -256,4 +256,53 @@ def approx_raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.approx_raw_column_profile(read_raw(spark, data_dir, "timesheets"))
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "SparkSession", "F"}]
+
+# full rebuild, exports, contracts and reruns -----------------------------------------------------
+
+
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild every table, run all checks, write the report and exports; row count per table."""
+    return refresh.refresh_warehouse(spark, read_raw_tables(spark, data_dir), warehouse_dir(spark, data_dir))
+
+
+def export_mart_csvs(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    tables = {n: m.table(n) for n in refresh.EXPORTS}
+    return refresh.export_marts(spark, tables, warehouse_dir(spark, data_dir))
+
+
+def export_validation_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_raw_tables(spark, data_dir)
+    target = warehouse_dir(spark, data_dir)
+    results, offenders = audit.run_source_checks(spark, raw, target)
+    return refresh.write_report(spark, audit.validation_issues_report(results, offenders), target)
+
+
+def publish_contracted_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.publish_contracted_marts(spark, _models(spark, data_dir), warehouse_dir(spark, data_dir))
+
+
+def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.primary_key_violations(_models(spark, data_dir))
+
+
+def declared_check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.declared_check_constraints(_models(spark, data_dir))
+
+
+def declared_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.declared_foreign_keys(_models(spark, data_dir))
+
+
+def reconcile_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.reconcile_marts(spark, _models(spark, data_dir))
+
+
+def rerun_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh here, keep a copy, refresh again in a new application, compare the stored tables."""
+    target = warehouse_dir(spark, data_dir)
+    refresh.refresh_warehouse(spark, read_raw_tables(spark, data_dir), target)
+    snapshot = path_join(target, "_rerun", "first_run")
+    refresh.snapshot_tables(spark, target, snapshot)
+    refresh.refresh_in_new_application(spark, data_dir, warehouse_root(spark))
+    return refresh.multiset_diff(spark, snapshot, target)
