@@ -15,7 +15,8 @@ from cleanmart.plans import analysis, audit, marts, refresh, staging
 from cleanmart.plans.build import CONTRACTS, Models, stored_order
 from cleanmart.session import path_join, warehouse_dir, warehouse_root
 from cleanmart.sources.store import publish_table, scan_table
-from cleanmart.sources.tables import read_raw, read_raw_tables
+from cleanmart.sources import extracts
+from cleanmart.sources.tables import read_extract_lines, read_raw, read_raw_tables
 
 
 class ContractViolation(RuntimeError):
@@ -306,3 +307,15 @@ def rerun_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh.snapshot_tables(spark, target, snapshot)
     refresh.refresh_in_new_application(spark, data_dir, warehouse_root(spark))
     return refresh.multiset_diff(spark, snapshot, target)
+
+
+# landing delivered CSV files ------------------------------------------------------------------------
+
+
+def land_raw_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every file in ``extract_lines`` into the raw table of its kind; one report row per file."""
+    return extracts.land_extracts(read_extract_lines(spark, data_dir), warehouse_dir(spark, data_dir))
+
+
+def parse_timesheet_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extracts.parse_timesheet_extracts(read_extract_lines(spark, data_dir))
