@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleanmart.operators.contracts import publish_contracted
-from cleanmart.plans import analysis, audit, marts, refresh, staging
+from cleanmart.plans import analysis, audit, incremental, marts, refresh, staging
 from cleanmart.plans.build import CONTRACTS, Models, stored_order
-from cleanmart.session import path_join, warehouse_dir, warehouse_root
+from cleanmart.session import path_join, state_dir, warehouse_dir, warehouse_root
 from cleanmart.sources.store import publish_table, scan_table
 from cleanmart.sources import extracts
 from cleanmart.sources.tables import read_extract_lines, read_raw, read_raw_tables
@@ -319,3 +319,23 @@ def land_raw_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_timesheet_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.parse_timesheet_extracts(read_extract_lines(spark, data_dir))
+
+
+# incremental maintenance ------------------------------------------------------------------------
+
+
+def _merge_all(spark: SparkSession, data_dir: str) -> str:
+    m = _models(spark, data_dir)
+    state = state_dir(spark, data_dir, "incremental_fact")
+    incremental.merge_deliveries(spark, m.raw["timesheets"], m.dim_employees, m.dim_projects, state)
+    return state
+
+
+def incremental_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every delivery not merged before, in load order; returns the maintained fact."""
+    return incremental.incremental_fact(spark, _merge_all(spark, data_dir))
+
+
+def incremental_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge pending deliveries and return the monthly project rollup kept alongside the fact."""
+    return incremental.incremental_rollup(spark, _merge_all(spark, data_dir))

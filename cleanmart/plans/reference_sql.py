@@ -535,3 +535,55 @@ REFERENCE_SQL = {
     "run_mart_checks": RUN_MART_CHECKS_SQL,
     **{name: sql for name, _, sql in SOURCE_CHECK_SQL + MART_CHECK_SQL},
 }
+
+# Last-writer-wins fact over deliveries each staged on its own (the incremental merge's final state).
+_INCREMENTAL = (
+    "WITH "
+    + _STAGING_DIMS
+    + ",\n"
+    + """
+per_delivery AS (
+    SELECT *, row_number() OVER (PARTITION BY source_file, employee_id, project_id, date
+                                 ORDER BY hours ASC NULLS LAST) AS rn
+    FROM timesheets
+),
+typed_d AS (
+    SELECT *, """
+    + _parse_date("date")
+    + """ AS work_date, TRY_CAST(trim(hours) AS DECIMAL(5,2)) AS hours_value
+    FROM per_delivery WHERE rn = 1
+),
+staged_d AS (
+    SELECT md5(coalesce(employee_id, '') || '|' || coalesce(project_id, '') || '|'
+               || CAST(work_date AS VARCHAR)) AS timesheet_id,
+           employee_id, project_id, work_date AS date, hours_value AS hours,
+           source_file, loaded_at, hours AS hours_text
+    FROM typed_d
+    WHERE employee_id IS NOT NULL AND work_date IS NOT NULL AND hours_value > 0 AND hours_value <= 24
+),
+picked AS (
+    SELECT s.timesheet_id, s.employee_id, e.name AS employee_name, e.role AS employee_role,
+           s.project_id, p.project_name, p.budget AS project_budget, s.date, s.hours, s.loaded_at,
+           row_number() OVER (PARTITION BY s.timesheet_id
+                              ORDER BY s.loaded_at DESC, s.source_file DESC, s.hours_text ASC) AS rn2
+    FROM staged_d s
+    JOIN dim_employees e USING (employee_id)
+    JOIN dim_projects p USING (project_id)
+),
+merged AS (
+    SELECT timesheet_id, employee_id, employee_name, employee_role, project_id, project_name,
+           project_budget, date, hours, loaded_at
+    FROM picked WHERE rn2 = 1
+)
+"""
+)
+INCREMENTAL_FACT_MERGE_SQL = _INCREMENTAL + " SELECT * FROM merged"
+INCREMENTAL_MONTHLY_ROLLUP_SQL = (
+    _INCREMENTAL
+    + """ SELECT project_id, min(project_name) AS project_name, CAST(date_trunc('month', date) AS DATE) AS month,
+        CAST(count(*) AS INTEGER) AS timesheet_count, CAST(sum(hours) AS DECIMAL(12,2)) AS total_hours,
+        CAST(count(DISTINCT employee_id) AS INTEGER) AS distinct_employees
+    FROM merged GROUP BY project_id, CAST(date_trunc('month', date) AS DATE)"""
+)
+REFERENCE_SQL["incremental_fact_merge"] = INCREMENTAL_FACT_MERGE_SQL
+REFERENCE_SQL["incremental_monthly_rollup"] = INCREMENTAL_MONTHLY_ROLLUP_SQL
