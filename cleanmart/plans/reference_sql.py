@@ -587,3 +587,21 @@ INCREMENTAL_MONTHLY_ROLLUP_SQL = (
 )
 REFERENCE_SQL["incremental_fact_merge"] = INCREMENTAL_FACT_MERGE_SQL
 REFERENCE_SQL["incremental_monthly_rollup"] = INCREMENTAL_MONTHLY_ROLLUP_SQL
+
+# Shared fragments for statements kept beside other entry points.
+STAGING_DIMS_CTE = _STAGING_DIMS
+
+
+def parse_date_sql(column: str) -> str:
+    """The cleaner's date reading over ``column``, as a DuckDB expression."""
+    return _parse_date(column)
+
+
+def lenient_date_ok_sql(column: str) -> str:
+    """The audit check's date test over ``column``, as a DuckDB expression."""
+    return _lenient_ok(column)
+
+
+def hours_ok_sql(column: str) -> str:
+    """The audit check's hours test over ``column``, as a DuckDB expression."""
+    return _hours_ok(column)

@@ -4,7 +4,8 @@ Every location is derived from the session, never from a machine-local temporary
 
 * the warehouse root is ``cleanmart.warehouse.dir`` when set, else ``<spark.sql.warehouse.dir>/cleanmart``;
 * durable state (streaming checkpoints, merge logs, lineage cuts) lives under
-  ``spark.checkpoint.dir``, the shared folder the cluster names for checkpoints.
+  ``spark.checkpoint.dir``, the shared folder the cluster names for checkpoints (or under
+  ``cleanmart.state.dir`` when that is set).
 
 Each input folder gets its own namespace below those roots, so reruns on the same input find their
 earlier state while different inputs never mix.
@@ -19,6 +20,7 @@ import re
 from pyspark.sql import SparkSession
 
 WAREHOUSE_CONF = "cleanmart.warehouse.dir"
+STATE_CONF = "cleanmart.state.dir"
 
 # Settings a cleanmart application relies on; see build_session.
 RECOMMENDED_CONF = {
@@ -85,8 +87,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def state_dir(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Durable state folder for one job over one input (stream checkpoints, merge logs)."""
-    return _join(checkpoint_root(spark), "cleanmart", input_tag(data_dir), name)
+    """Durable state folder for one job over one input (stream checkpoints, merge logs).
+
+    Below ``cleanmart.state.dir`` when set, else below the session's checkpoint folder.
+    """
+    root = spark.conf.get(STATE_CONF, None) or _join(checkpoint_root(spark), "cleanmart")
+    return _join(root, input_tag(data_dir), name)
 
 
 def path_join(root: str, *parts: str) -> str:

@@ -33,6 +33,7 @@ def spark(tmp_path_factory):
         },
     )
     session.conf.set("cleanmart.warehouse.dir", str(scratch / "warehouse"))
+    session.conf.set("cleanmart.state.dir", str(scratch / "state"))
     if session.sparkContext.getCheckpointDir() is None and not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(scratch / "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
