@@ -605,3 +605,125 @@ def lenient_date_ok_sql(column: str) -> str:
 def hours_ok_sql(column: str) -> str:
     """The audit check's hours test over ``column``, as a DuckDB expression."""
     return _hours_ok(column)
+
+# Key, value-rule and foreign-key listings over the built marts; all empty for a correct build.
+PRIMARY_KEY_VIOLATIONS_SQL = (
+    _WITH
+    + """ SELECT * FROM (
+        SELECT 'dim_projects' AS table_name, coalesce(project_id, '') AS key_value, CAST(count(*) AS BIGINT) AS rows
+        FROM dim_projects GROUP BY project_id HAVING count(*) > 1 OR project_id IS NULL
+        UNION ALL
+        SELECT 'dim_employees', coalesce(employee_id, ''), CAST(count(*) AS BIGINT)
+        FROM dim_employees GROUP BY employee_id HAVING count(*) > 1 OR employee_id IS NULL
+        UNION ALL
+        SELECT 'fct_timesheets', coalesce(timesheet_id, ''), CAST(count(*) AS BIGINT)
+        FROM fct GROUP BY timesheet_id HAVING count(*) > 1 OR timesheet_id IS NULL
+        UNION ALL
+        SELECT 'agg_hours_per_project', coalesce(project_id, ''), CAST(count(*) AS BIGINT)
+        FROM per_project GROUP BY project_id HAVING count(*) > 1 OR project_id IS NULL
+        UNION ALL
+        SELECT 'agg_hours_per_project_monthly',
+               coalesce(project_id, '') || '|' || coalesce(CAST(month AS VARCHAR), ''), CAST(count(*) AS BIGINT)
+        FROM monthly GROUP BY project_id, month HAVING count(*) > 1 OR project_id IS NULL OR month IS NULL
+        UNION ALL
+        SELECT 'rpt_project_economics', coalesce(project_id, ''), CAST(count(*) AS BIGINT)
+        FROM economics GROUP BY project_id HAVING count(*) > 1 OR project_id IS NULL)"""
+)
+DECLARED_CHECK_CONSTRAINTS_SQL = (
+    _WITH
+    + """ SELECT 'dim_projects' AS table_name, 'budget' AS column_name, project_id AS key_value,
+        CAST(budget AS VARCHAR) AS value FROM dim_projects WHERE budget < 0
+    UNION ALL
+    SELECT 'rpt_project_economics', 'budget', project_id, CAST(budget AS VARCHAR) FROM economics WHERE budget < 0
+    UNION ALL
+    SELECT 'fct_timesheets', 'project_budget', timesheet_id, CAST(project_budget AS VARCHAR)
+    FROM fct WHERE project_budget < 0
+    UNION ALL
+    SELECT 'fct_timesheets', 'hours', timesheet_id, CAST(hours AS VARCHAR) FROM fct WHERE NOT (hours > 0 AND hours <= 24)"""
+)
+DECLARED_FOREIGN_KEYS_SQL = (
+    _WITH
+    + """ SELECT 'fct_timesheets' AS child_table, 'employee_id' AS child_column, employee_id AS value,
+        CAST(count(*) AS BIGINT) AS rows
+    FROM fct WHERE employee_id NOT IN (SELECT employee_id FROM dim_employees) GROUP BY employee_id
+    UNION ALL
+    SELECT 'fct_timesheets', 'project_id', project_id, CAST(count(*) AS BIGINT)
+    FROM fct WHERE project_id NOT IN (SELECT project_id FROM dim_projects) GROUP BY project_id
+    UNION ALL
+    SELECT 'agg_hours_per_project', 'project_id', project_id, CAST(count(*) AS BIGINT)
+    FROM per_project WHERE project_id NOT IN (SELECT project_id FROM dim_projects) GROUP BY project_id
+    UNION ALL
+    SELECT 'agg_hours_per_project_monthly', 'project_id', project_id, CAST(count(*) AS BIGINT)
+    FROM monthly WHERE project_id NOT IN (SELECT project_id FROM dim_projects) GROUP BY project_id
+    UNION ALL
+    SELECT 'rpt_project_economics', 'project_id', project_id, CAST(count(*) AS BIGINT)
+    FROM economics WHERE project_id NOT IN (SELECT project_id FROM dim_projects) GROUP BY project_id"""
+)
+RECONCILE_MARTS_SQL = (
+    _WITH
+    + """ SELECT 'fact_matches_accepted' AS invariant,
+        (SELECT count(*) FROM fct) = (SELECT count(*) FROM accepted)
+        AND (SELECT sum(hours) FROM fct) IS NOT DISTINCT FROM (SELECT sum(hours) FROM accepted) AS holds
+    UNION ALL
+    SELECT 'project_rollup_matches_fact',
+        (SELECT sum(timesheet_count) FROM per_project) = (SELECT count(*) FROM fct)
+        AND (SELECT sum(total_hours) FROM per_project) IS NOT DISTINCT FROM (SELECT sum(hours) FROM fct)
+    UNION ALL
+    SELECT 'monthly_rollup_matches_project', NOT EXISTS (
+        SELECT 1 FROM (SELECT project_id, sum(timesheet_count) AS n, sum(total_hours) AS h
+                       FROM monthly GROUP BY project_id) m
+        FULL OUTER JOIN per_project p USING (project_id)
+        WHERE m.n IS DISTINCT FROM p.timesheet_count OR m.h IS DISTINCT FROM p.total_hours)
+    UNION ALL
+    SELECT 'economics_covers_dimension',
+        (SELECT count(*) FROM economics) = (SELECT count(*) FROM dim_projects)
+        AND (SELECT count(DISTINCT project_id) FROM economics) = (SELECT count(*) FROM economics)
+        AND NOT EXISTS (SELECT 1 FROM dim_projects WHERE project_id NOT IN (SELECT project_id FROM economics))
+    UNION ALL
+    SELECT 'economics_hours_match', NOT EXISTS (
+        SELECT 1 FROM economics e LEFT JOIN per_project p USING (project_id)
+        WHERE e.total_hours <> coalesce(p.total_hours, 0))"""
+)
+REFRESH_WAREHOUSE_SQL = (
+    _WITH
+    + """ SELECT 'stg_projects' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM stg_projects
+    UNION ALL SELECT 'stg_employees', count(*) FROM stg_employees
+    UNION ALL SELECT 'stg_timesheets', count(*) FROM stg_timesheets
+    UNION ALL SELECT 'int_timesheets_validated', count(*) FROM accepted
+    UNION ALL SELECT 'dim_projects', count(*) FROM dim_projects
+    UNION ALL SELECT 'dim_employees', count(*) FROM dim_employees
+    UNION ALL SELECT 'fct_timesheets', count(*) FROM fct
+    UNION ALL SELECT 'agg_hours_per_project', count(*) FROM per_project
+    UNION ALL SELECT 'agg_hours_per_project_monthly', count(*) FROM monthly
+    UNION ALL SELECT 'rpt_project_economics', count(*) FROM economics"""
+)
+EXPORT_MART_CSVS_SQL = (
+    _WITH
+    + """ SELECT 'fct_timesheets' AS table_name, CAST(count(*) AS BIGINT) AS rows_written FROM fct
+    UNION ALL SELECT 'agg_hours_per_project', count(*) FROM per_project
+    UNION ALL SELECT 'agg_hours_per_project_monthly', count(*) FROM monthly
+    UNION ALL SELECT 'rpt_project_economics', count(*) FROM economics"""
+)
+EXPORT_VALIDATION_REPORT_CSV_SQL = (
+    "SELECT 'validation_issues.csv' AS file_name, CAST(count(*) AS BIGINT) AS rows_written FROM ("
+    + RUN_SOURCE_CHECKS_SQL
+    + ") WHERE failures > 0"
+)
+RERUN_DIFF_SQL = """
+SELECT table_name, CAST(0 AS BIGINT) AS only_first, CAST(0 AS BIGINT) AS only_second
+FROM (VALUES ('stg_projects'), ('stg_employees'), ('stg_timesheets'), ('int_timesheets_validated'),
+             ('dim_projects'), ('dim_employees'), ('fct_timesheets'), ('agg_hours_per_project'),
+             ('agg_hours_per_project_monthly'), ('rpt_project_economics')) t(table_name)
+"""
+REFERENCE_SQL.update(
+    {
+        "primary_key_violations": PRIMARY_KEY_VIOLATIONS_SQL,
+        "declared_check_constraints": DECLARED_CHECK_CONSTRAINTS_SQL,
+        "declared_foreign_keys": DECLARED_FOREIGN_KEYS_SQL,
+        "reconcile_marts": RECONCILE_MARTS_SQL,
+        "refresh_warehouse": REFRESH_WAREHOUSE_SQL,
+        "export_mart_csvs": EXPORT_MART_CSVS_SQL,
+        "export_validation_report_csv": EXPORT_VALIDATION_REPORT_CSV_SQL,
+        "rerun_diff": RERUN_DIFF_SQL,
+    }
+)
