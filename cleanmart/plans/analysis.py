@@ -275,17 +275,18 @@ def approx_hours_percentiles_per_project(fact: DataFrame, accuracy: int = 10000)
     )
 
 
-def approx_raw_column_profile(raw_ts: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_raw_column_profile(raw_ts: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Rows, exact NULLs and approximate distinct non-NULL values per raw timesheet column.
 
-    One scan computes every column's measures; the result is then unpivoted to one row per column.
+    One scan computes every column's measures with mergeable sketches (values compared as text);
+    the single result row is then unpivoted to one row per column.
     """
     cols = raw_schema("timesheets").fieldNames()
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(cols):
         aggs += [
             F.count_if(F.col(c).isNull()).alias(f"_n{i}"),
-            F.approx_count_distinct(c, rsd).alias(f"_d{i}"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c).cast("string"), lg_k)).alias(f"_d{i}"),
         ]
     wide = raw_ts.agg(*aggs)
     stacked = F.explode(
