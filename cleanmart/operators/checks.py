@@ -172,21 +172,23 @@ def run_checks(
 
 
 def grade(checks: Sequence[Check], offenders: dict[str, DataFrame]) -> DataFrame:
-    """One row per check: ``check_name, severity, failures, status`` (pass, warn or error)."""
-    rows = []
-    for chk in checks:
-        rows.append(
-            offenders[chk.name].agg(F.count(F.lit(1)).alias("failures")).select(
-                F.lit(chk.name).alias("check_name"),
-                F.lit(chk.severity).alias("severity"),
-                F.col("failures"),
-            )
-        )
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    status = F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity"))
-    return out.select("check_name", "severity", "failures", status.alias("status"))
+    """One row per check: ``check_name, severity, failures, status`` (pass, warn or error).
+
+    All audit tables are counted in one query: each contributes its check name per row, and one
+    grouped count (partial counts per task) gives every failure count at once.
+    """
+    spark = next(iter(offenders.values())).sparkSession
+    tags = [offenders[c.name].select(F.lit(c.name).alias("check_name")) for c in checks]
+    allrows = tags[0]
+    for t in tags[1:]:
+        allrows = allrows.unionByName(t)
+    counts = allrows.groupBy("check_name").agg(F.count(F.lit(1)).alias("failures"))
+    names = spark.createDataFrame([(c.name, c.severity, i) for i, c in enumerate(checks)],
+                                  "check_name string, severity string, _i int")
+    out = names.join(counts, "check_name", "left").orderBy("_i")
+    failures = F.coalesce(F.col("failures"), F.lit(0)).cast("bigint")
+    status = F.when(failures == 0, F.lit("pass")).otherwise(F.col("severity"))
+    return out.select("check_name", "severity", failures.alias("failures"), status.alias("status"))
 
 
 def evaluate_checks(

@@ -84,15 +84,25 @@ class ContractStatus:
 
 
 def contract_status(df: DataFrame, contract: Contract) -> ContractStatus:
-    """Evaluate schema, key and not-null rules (two small aggregate jobs at most)."""
+    """Evaluate schema, key and not-null rules; key and not-null rules share one aggregate job."""
     schema_ok = schema_matches(df, contract)
-    key_ok = True
+    if not contract.key and not contract.not_null:
+        return ContractStatus(contract.table, schema_ok, True, True)
+    nulls = [F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(contract.not_null)]
     if contract.key:
-        key_ok = enforce_primary_key(df, contract.key).limit(1).count() == 0
-    not_null_ok = True
-    if contract.not_null:
-        row = enforce_not_null(df, contract.not_null).first()
-        not_null_ok = all(row[c] == 0 for c in contract.not_null)
+        any_null = F.lit(False)
+        for c in contract.key:
+            any_null = any_null | F.col(c).isNull()
+        per_key = df.groupBy(*contract.key).agg(F.count(F.lit(1)).alias("_rows"), *nulls)
+        row = per_key.agg(
+            F.count_if((F.col("_rows") > 1) | any_null).alias("_bad_keys"),
+            *[F.sum(f"_null_{i}").alias(f"_null_{i}") for i in range(len(contract.not_null))],
+        ).first()
+        key_ok = row["_bad_keys"] == 0
+    else:
+        row = df.agg(*nulls).first()
+        key_ok = True
+    not_null_ok = all((row[f"_null_{i}"] or 0) == 0 for i in range(len(contract.not_null)))
     return ContractStatus(contract.table, schema_ok, key_ok, not_null_ok)
 
 

@@ -17,7 +17,6 @@ import subprocess
 import sys
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,21 +113,30 @@ def stored_marts(spark: SparkSession, target: str) -> dict[str, DataFrame]:
 
 
 def export_marts(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> DataFrame:
-    """Write the fact and three reports as headered CSV folders; ``table_name, rows_written``."""
-    rows = []
+    """Write the fact and three reports as headered CSV folders; ``table_name, rows_written``.
+
+    Rows written are counted from the exported files themselves.
+    """
     for name, order_name in EXPORTS.items():
-        df = tables[name].persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            n = export_csv(
-                df,
-                path_join(target, "exports", name),
-                CONTRACTS[name].columns,
-                order_by=stored_order(order_name) if order_name else None,
-            )
-        finally:
-            df.unpersist()
-        rows.append((name, n))
-    return spark.createDataFrame(rows, "table_name string, rows_written bigint")
+        export_csv(
+            tables[name],
+            path_join(target, "exports", name),
+            CONTRACTS[name].columns,
+            order_by=stored_order(order_name) if order_name else None,
+            count=False,
+        )
+    tags = []
+    for name in EXPORTS:
+        back = spark.read.option("header", "true").option("multiLine", "true").csv(path_join(target, "exports", name))
+        tags.append(back.select(F.lit(name).alias("table_name")))
+    allrows = tags[0]
+    for t in tags[1:]:
+        allrows = allrows.unionByName(t)
+    counts = allrows.groupBy("table_name").agg(F.count(F.lit(1)).cast("bigint").alias("rows_written"))
+    names = spark.createDataFrame([(n,) for n in EXPORTS], "table_name string")
+    return names.join(counts, "table_name", "left").select(
+        "table_name", F.coalesce(F.col("rows_written"), F.lit(0)).cast("bigint").alias("rows_written")
+    )
 
 
 def write_report(spark: SparkSession, report: DataFrame, target: str) -> DataFrame:
@@ -141,17 +149,15 @@ def write_report(spark: SparkSession, report: DataFrame, target: str) -> DataFra
 
 
 def table_counts(spark: SparkSession, target: str, names: list[str] = BUILT_TABLES) -> DataFrame:
-    """``table_name, row_count`` of the stored tables, counted by Spark."""
-    parts = [
-        stored(spark, target, n).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(n).alias("table_name"), F.col("row_count").cast("bigint")
-        )
-        for n in names
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """``table_name, row_count`` of the stored tables, counted together in one query."""
+    tags = [stored(spark, target, n).select(F.lit(n).alias("table_name")) for n in names]
+    allrows = tags[0]
+    for t in tags[1:]:
+        allrows = allrows.unionByName(t)
+    counts = allrows.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
+    order = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "table_name string, _i int")
+    out = order.join(counts, "table_name", "left").orderBy("_i")
+    return out.select("table_name", F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"))
 
 
 def refresh_warehouse(spark: SparkSession, raw: dict[str, DataFrame], target: str) -> DataFrame:
