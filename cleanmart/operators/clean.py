@@ -46,33 +46,41 @@ def nullify_negative(df: DataFrame, column: str) -> DataFrame:
     return df.withColumn(column, F.when(c >= 0, c))
 
 
-def text_order(*columns: str | Column) -> list[Column]:
+def text_order(*columns: str) -> list[Column | str]:
     """Ordering 'compared as text by code point, NULL last' over the given columns.
 
     Spark compares strings by their UTF-8 bytes, which orders them by code point.  Each column is
-    preceded by its NULL flag so that NULLs sort after every value.
+    preceded by its NULL flag so that NULLs sort after every value.  Plain column names are kept as
+    names so that ``dedup_by_key`` carries each column only once.
     """
-    out: list[Column] = []
+    out: list[Column | str] = []
     for c in columns:
-        col = F.col(c) if isinstance(c, str) else c
-        out += [col.isNull(), col]
+        out += [F.col(c).isNull(), c]
     return out
 
 
 def dedup_by_key(
     df: DataFrame,
     keys: Sequence[str],
-    order_by: Sequence[Column],
+    order_by: Sequence[Column | str],
     copies_col: str | None = None,
 ) -> DataFrame:
     """Keep one row per key: the first by ``order_by`` (ascending; build it with ``text_order``).
 
-    NULL keys form one group, as in SQL ``GROUP BY``.  With ``copies_col`` the number of rows that
-    shared the key is kept too.  Output columns are the input's, in order.
+    ``order_by`` holds column names or expressions; a named column is both a sort field and part of
+    the kept row.  NULL keys form one group, as in SQL ``GROUP BY``.  With ``copies_col`` the number
+    of rows that shared the key is kept too.  Output columns are the input's, in order.
     """
-    payload = [c for c in df.columns if c not in keys]
-    ordering = [o.alias(f"_o{i}") for i, o in enumerate(order_by)]
-    best = F.min(F.struct(*ordering, *[F.col(c) for c in payload])).alias("_best")
+    fields: list[Column] = []
+    named: list[str] = []
+    for i, o in enumerate(order_by):
+        if isinstance(o, str):
+            fields.append(F.col(o).alias(o))
+            named.append(o)
+        else:
+            fields.append(o.alias(f"_o{i}"))
+    payload = [c for c in df.columns if c not in keys and c not in named]
+    best = F.min(F.struct(*fields, *[F.col(c) for c in payload])).alias("_best")
     aggs = [best] + ([F.count(F.lit(1)).alias(copies_col)] if copies_col else [])
     out = df.groupBy(*keys).agg(*aggs)
     cols = [F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in df.columns]

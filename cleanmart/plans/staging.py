@@ -83,7 +83,7 @@ def timesheet_survivors(raw: DataFrame, copies_col: str | None = "copies", row_i
     Keeps every raw column; ``row_id`` names extra columns that identify a raw row and settle
     remaining ties (so that a survivor can be matched back to exactly one raw row).
     """
-    order = text_order("hours") + [F.col("loaded_at"), F.col("source_file")] + [F.col(c) for c in (row_id or [])]
+    order = text_order("hours") + ["loaded_at", "source_file", *(row_id or [])]
     return dedup_by_key(raw, NATURAL_KEY, order, copies_col)
 
 
