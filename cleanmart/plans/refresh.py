@@ -32,7 +32,7 @@ from cleanmart.plans import audit, marts, staging
 from cleanmart.plans.build import BUILT_TABLES, CONTRACTS, Models, stored_order
 from cleanmart.session import WAREHOUSE_CONF, path_join
 from cleanmart.sources.csvfiles import export_csv, export_single_csv
-from cleanmart.sources.store import publish_table, scan_table
+from cleanmart.sources.store import publish_table, scan_table, table_exists
 
 # Exported tables and their row order; the fact has none.
 EXPORTS = {
@@ -148,8 +148,14 @@ def write_report(spark: SparkSession, report: DataFrame, target: str) -> DataFra
     return spark.createDataFrame([(REPORT_FILE, n)], "file_name string, rows_written bigint")
 
 
+def stored_names(spark: SparkSession, target: str, names: list[str] = BUILT_TABLES) -> list[str]:
+    """The tables of ``names`` that are stored below ``target``."""
+    return [n for n in names if table_exists(spark, target, _layer(n), n)]
+
+
 def table_counts(spark: SparkSession, target: str, names: list[str] = BUILT_TABLES) -> DataFrame:
-    """``table_name, row_count`` of the stored tables, counted together in one query."""
+    """``table_name, row_count`` of the stored tables (those present), counted in one query."""
+    names = stored_names(spark, target, names)
     tags = [stored(spark, target, n).select(F.lit(n).alias("table_name")) for n in names]
     allrows = tags[0]
     for t in tags[1:]:
@@ -323,7 +329,7 @@ def reconcile_marts(spark: SparkSession, models: Models) -> DataFrame:
 
 def snapshot_tables(spark: SparkSession, target: str, snapshot: str, names: list[str] = BUILT_TABLES) -> None:
     """Copy the stored tables of ``target`` to ``snapshot`` (same layer layout)."""
-    for n in names:
+    for n in stored_names(spark, target, names):
         publish_table(stored(spark, target, n), snapshot, _layer(n), n)
 
 
@@ -331,11 +337,19 @@ def multiset_diff(spark: SparkSession, first: str, second: str, names: list[str]
     """``table_name, only_first, only_second``: rows of one run unmatched in the other, with multiplicity.
 
     ``exceptAll`` keeps duplicates, so a row stored twice in one run and once in the other counts once.
+    A table neither run stored (its contract failed both times) compares as two empty tables.
     """
     rows = []
     for n in names:
-        a, b = stored(spark, first, n), stored(spark, second, n)
-        rows.append((n, a.exceptAll(b).count(), b.exceptAll(a).count()))
+        in_a, in_b = table_exists(spark, first, _layer(n), n), table_exists(spark, second, _layer(n), n)
+        if not (in_a or in_b):
+            rows.append((n, 0, 0))
+        elif in_a and in_b:
+            a, b = stored(spark, first, n), stored(spark, second, n)
+            rows.append((n, a.exceptAll(b).count(), b.exceptAll(a).count()))
+        else:
+            rows.append((n, stored(spark, first, n).count() if in_a else 0,
+                         stored(spark, second, n).count() if in_b else 0))
     return spark.createDataFrame(rows, "table_name string, only_first bigint, only_second bigint")
 
 

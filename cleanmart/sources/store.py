@@ -45,6 +45,17 @@ def publish_table(
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def table_exists(spark: SparkSession, target: str, layer: str, name: str) -> bool:
+    return path_exists(spark, table_path(target, layer, name))
+
+
 def scan_table(spark: SparkSession, target: str, layer: str, name: str) -> DataFrame:
     """Read a stored table, including one written by another application."""
     return spark.read.parquet(table_path(target, layer, name))
