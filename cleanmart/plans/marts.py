@@ -77,14 +77,17 @@ def resolve_and_enrich(staged: DataFrame, dim_emp: DataFrame, dim_proj: DataFram
 
 
 def agg_hours_per_project(fact: DataFrame) -> DataFrame:
-    """Per active project: entries, exact hours total and distinct employees."""
+    """Per active project: entries, exact hours total and distinct employees.
+
+    The project name depends on the project id in the fact, so it is a grouping column rather than
+    an aggregate: every aggregation buffer stays numeric and Spark can aggregate by hashing.
+    """
     out = rollup(
         fact,
-        ["project_id"],
+        ["project_id", "project_name"],
         count_as="timesheet_count",
         sums={"total_hours": "hours"},
         distinct_counts={"distinct_employees": "employee_id"},
-        extra=[F.min("project_name").alias("project_name")],
     )
     return out.select("project_id", "project_name", "timesheet_count", "total_hours", "distinct_employees")
 
@@ -93,11 +96,10 @@ def agg_hours_per_project_monthly(fact: DataFrame) -> DataFrame:
     """Per project and calendar month (first day); months without hours are absent."""
     out = rollup(
         fact,
-        [F.col("project_id"), month_start("date").alias("month")],
+        [F.col("project_id"), F.col("project_name"), month_start("date").alias("month")],
         count_as="timesheet_count",
         sums={"total_hours": "hours"},
         distinct_counts={"distinct_employees": "employee_id"},
-        extra=[F.min("project_name").alias("project_name")],
     )
     return out.select(
         "project_id", "project_name", "month", "timesheet_count", "total_hours", "distinct_employees"
@@ -128,16 +130,11 @@ def rpt_project_economics(dim_proj: DataFrame, per_project: DataFrame) -> DataFr
 def hours_per_employee(fact: DataFrame) -> DataFrame:
     out = rollup(
         fact,
-        ["employee_id"],
+        ["employee_id", "employee_name", "employee_role"],
         count_as="timesheet_count",
         sums={"total_hours": "hours"},
         distinct_counts={"distinct_projects": "project_id"},
-        extra=[
-            F.min("employee_name").alias("employee_name"),
-            F.min("employee_role").alias("employee_role"),
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
-        ],
+        extra=[F.min("date").alias("first_date"), F.max("date").alias("last_date")],
     )
     return out.select(
         "employee_id",
