@@ -8,7 +8,6 @@ for that input and return what they stored, read back; the others return a lazy
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cleanmart.operators.contracts import publish_contracted
 from cleanmart.plans import analysis, audit, incremental, marts, refresh, staging
