@@ -23,6 +23,13 @@ DATE_SPELLINGS = [
     ("dmon", "d-MMM-yy"),
 ]
 
+# The shape of each spelling; text of another shape skips the (costlier) date parser.
+_SPELLING_SHAPES = {
+    "dmy": r"^\d{1,2}/\d{1,2}/\d{4}$",
+    "iso": r"^\d{4}-\d{1,2}-\d{1,2}$",
+    "dmon": r"^\d{1,2}-[A-Za-z]{3}-\d{2}$",
+}
+
 # A 4-digit-year date with '-' or '/' (the same both times), optionally followed by a time of day.
 _YMD_WITH_TIME = (
     r"^(\d{4})([-/])(\d{1,2})\2(\d{1,2})"
@@ -63,7 +70,8 @@ def _two_digit_year(d: Column) -> Column:
 def parse_date_spelling(c: str | Column, spelling: str) -> Column:
     """Read trimmed text in one of the ``DATE_SPELLINGS``; NULL when it does not fit or is impossible."""
     fmt = dict(DATE_SPELLINGS)[spelling]
-    d = F.try_to_date(F.trim(_col(c)), fmt)
+    t = F.trim(_col(c))
+    d = F.when(t.rlike(_SPELLING_SHAPES[spelling]), F.try_to_date(t, fmt))
     return _two_digit_year(d) if spelling == "dmon" else d
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cleanmart.functions import date_spelling, month_start, parse_date, parse_date_lenient
 from cleanmart.operators.checks import hours_in_range_predicate, invalid_budget_predicate
 from cleanmart.plans.staging import (
+    GROUPING_KEY,
     NATURAL_KEY,
     RAW_ROW_ID,
     classify_survivors,
@@ -93,7 +94,7 @@ def delivery_file_quality(raw_ts: DataFrame, stg_employees: DataFrame, stg_proje
 def conflicting_duplicates(raw_ts: DataFrame) -> DataFrame:
     """Natural keys delivered with more than one hours text (NULL counts), with the kept value."""
     base = raw_ts.select(*NATURAL_KEY, "hours", "loaded_at", "source_file")
-    stats = base.groupBy(*NATURAL_KEY).agg(
+    stats = base.groupBy(*GROUPING_KEY).agg(
         F.count_distinct(F.struct("hours")).alias("variants"),
         F.count(F.lit(1)).alias("rows"),
     ).where(F.col("variants") > 1)

@@ -27,7 +27,7 @@ from cleanmart.operators.checks import (
     run_checks,
 )
 from cleanmart.operators.report import validation_report
-from cleanmart.plans.staging import ALLOWED_ROLES, NATURAL_KEY
+from cleanmart.plans.staging import ALLOWED_ROLES, GROUPING_KEY, NATURAL_KEY
 
 _DROP_STG = "dropped in staging"
 _REVIEW = "kept in the dimension and flagged for review"
@@ -108,7 +108,7 @@ SOURCE_CHECKS: list[Check] = [
         table="timesheets",
         column="+".join(NATURAL_KEY),
         severity="error",
-        offenders=lambda t: check_unique_natural_key(t["timesheets"], NATURAL_KEY),
+        offenders=lambda t: check_unique_natural_key(t["timesheets"], GROUPING_KEY).select(*NATURAL_KEY),
         sample=lambda df: format_sample("%s/%s/%s", *NATURAL_KEY),
         how_handled="one row kept per employee, project and date text in staging",
     ),

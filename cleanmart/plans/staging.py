@@ -32,6 +32,9 @@ ALLOWED_ROLES = [
 ]
 
 NATURAL_KEY = ["employee_id", "project_id", "date"]
+# The same key in the order used for grouping: sorts spread best when the most varied text leads
+# (ids share long prefixes such as 'E000'), so the date text comes first.
+GROUPING_KEY = ["date", "employee_id", "project_id"]
 STAGED_COLUMNS = ["timesheet_id", "employee_id", "project_id", "date", "hours"]
 HOURS_LOW, HOURS_HIGH = 0, 24
 
@@ -84,7 +87,7 @@ def timesheet_survivors(raw: DataFrame, copies_col: str | None = "copies", row_i
     remaining ties (so that a survivor can be matched back to exactly one raw row).
     """
     order = text_order("hours") + ["loaded_at", "source_file", *(row_id or [])]
-    return dedup_by_key(raw, NATURAL_KEY, order, copies_col)
+    return dedup_by_key(raw, GROUPING_KEY, order, copies_col)
 
 
 def typed_hours(c: str | Column = "hours") -> Column:
@@ -131,7 +134,7 @@ def stage_timesheets_dedup_parsed(raw: DataFrame) -> DataFrame:
     kept = typed.where(staging_filter(typed))
     survivors = dedup_by_key(
         kept.select("employee_id", "project_id", "work_date", "hours_value", "date", "hours"),
-        ["employee_id", "project_id", "work_date"],
+        ["work_date", "employee_id", "project_id"],
         text_order("date", "hours"),
     )
     return staged_columns(survivors)
