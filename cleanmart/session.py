@@ -22,6 +22,10 @@ from pyspark.sql import SparkSession
 WAREHOUSE_CONF = "cleanmart.warehouse.dir"
 STATE_CONF = "cleanmart.state.dir"
 
+# Version of the layout of durable state (stream checkpoints, merge logs).  It is part of every
+# state folder name, so state written in an older layout is never resumed by newer code.
+STATE_LAYOUT = 2
+
 # Settings a cleanmart application relies on; see build_session.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -30,6 +34,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -41,8 +46,9 @@ def build_session(master: str | None = None, app_name: str = "cleanmart", **conf
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
+    # A session that already existed keeps its core settings; its SQL settings can still be set.
     for key, value in RECOMMENDED_CONF.items():
-        if key not in conf:
+        if key not in conf and key.startswith("spark.sql."):
             spark.conf.set(key, value)
     return spark
 
@@ -92,7 +98,7 @@ def state_dir(spark: SparkSession, data_dir: str, name: str) -> str:
     Below ``cleanmart.state.dir`` when set, else below the session's checkpoint folder.
     """
     root = spark.conf.get(STATE_CONF, None) or _join(checkpoint_root(spark), "cleanmart")
-    return _join(root, input_tag(data_dir), name)
+    return _join(root, input_tag(data_dir), f"{name}-v{STATE_LAYOUT}")
 
 
 def path_join(root: str, *parts: str) -> str:
