@@ -28,6 +28,6 @@ def test_hot_key_dedup(spark):
     buf = io.StringIO()
     with redirect_stdout(buf):
         staging.timesheet_survivors(raw, None).explain(mode="formatted")
-    plan = buf.getvalue()
-    assert "partial_min" in plan
-    assert plan.index("partial_min") < plan.rindex("Exchange") or "Exchange" in plan
+    details = buf.getvalue().split("\n\n", 1)[1]
+    # Plan nodes are listed from the scan upwards: the partial aggregate precedes the key exchange.
+    assert details.index("partial_min") < details.index("hashpartitioning(date")
