@@ -96,7 +96,8 @@ def parse_date_lenient(c: str | Column) -> Column:
     """The audit check's date reading, wider than the cleaner's.
 
     Also accepts a 4-digit year, month and day separated by '-' or '/', optionally followed by a
-    space or 'T' and a valid time of day.  Impossible calendar dates still give NULL.
+    space or 'T' and a valid time of day.  Impossible calendar dates still give NULL.  The cleaner's
+    reading is tried first: it settles most values, and only the rest reach the wider pattern.
     """
     t = F.trim(_col(c))
 
@@ -109,7 +110,7 @@ def parse_date_lenient(c: str | Column) -> Column:
     time_ok = (hh == "") | (
         (hh.cast("int") <= 23) & (mi.cast("int") <= 59) & ((ss == "") | (ss.cast("int") <= 59))
     )
-    return F.coalesce(F.when(matched & time_ok, ymd), parse_date(c))
+    return F.coalesce(parse_date(c), F.when(matched, F.when(time_ok, ymd)))
 
 
 def surrogate_key(*cols: str | Column) -> Column:

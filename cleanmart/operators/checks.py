@@ -12,6 +12,7 @@ what an error means.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -138,6 +139,7 @@ def run_checks(
     tables: dict[str, DataFrame],
     checks: Sequence[Check],
     target: str,
+    parallel_checks: int = 4,
 ) -> dict[str, DataFrame]:
     """Store every check's offenders as ``<target>/audit/<check name>`` and return them, read back.
 
@@ -164,10 +166,14 @@ def run_checks(
             flagged.unpersist()
         for chk in group:
             stored[chk.name] = scan_table(spark, target, "audit", chk.name)
-    for chk in checks:
-        if chk.predicate is None:
-            publish_table(chk.offenders(tables), target, "audit", chk.name)
-            stored[chk.name] = scan_table(spark, target, "audit", chk.name)
+    grouped = [chk for chk in checks if chk.predicate is None]
+    # Each remaining check is its own small job; submitting them from a few threads lets the
+    # scheduler run them side by side instead of leaving cores idle between them.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_checks, len(grouped)))) as pool:
+        for _ in pool.map(lambda c: publish_table(c.offenders(tables), target, "audit", c.name), grouped):
+            pass
+    for chk in grouped:
+        stored[chk.name] = scan_table(spark, target, "audit", chk.name)
     return {chk.name: stored[chk.name] for chk in checks}
 
 
