@@ -11,6 +11,7 @@ A store is a Parquet table of segments: consecutive documents, by ascending ``do
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -80,10 +81,14 @@ class DirectCodes:
         return value
 
 
+_STOP_AFTER_LETTER = re.compile(rb"(?<=[a-z])[.,](?=[ \n])")
+
+
 class WordEncoder(dict):
     """Ids of white-space separated pieces, as packed 32-bit integers; known pieces are remembered.
 
-    For vocabularies whose tokenizer drops white space and never joins across it.
+    For vocabularies whose tokenizer lower-cases, drops white space, and joins neither across it nor
+    letters with what follows them.
     """
 
     def __init__(self, vocabulary: str):
@@ -91,7 +96,7 @@ class WordEncoder(dict):
         self.tokenizer.encode_special_tokens = True  # a special token's spelling in a text is plain text
 
     def encode(self, data: bytes) -> bytes:
-        pieces = data.split()
+        pieces = _STOP_AFTER_LETTER.sub(rb" \g<0>", data.lower()).split()
         new = [p for p in set(pieces) if p not in self]
         if new:
             if len(self) > MEMO_ENTRIES:
@@ -128,8 +133,8 @@ def _segment(part: int, number: int, first: int, docs: list[tuple[int | None, by
 def write_store(docs: DataFrame, path: str, vocabulary: str, end_id: int) -> None:
     """Encode every whole text and write the ids, each document's followed by ``end_id``.
 
-    ``vocabulary`` is the content of a tokenizer file whose tokenizer drops white space.  A null text
-    is empty.  Rows that share a ``doc_id`` follow the order of their texts; rows without one come
+    ``vocabulary`` is the content of a tokenizer file whose tokenizer lower-cases and drops white
+    space.  A null text is empty.  Rows that share a ``doc_id`` follow the order of their texts; rows without one come
     first.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
