@@ -11,6 +11,7 @@ import base64
 import hashlib
 import heapq
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -115,23 +116,29 @@ class BytePairs(dict):
         self.split = regex.compile(pattern)
 
     def _piece(self, piece: bytes) -> bytes:
-        ids: list[int] = []
-        for match in self.split.finditer(piece.decode()):
-            word = match[0].encode()
-            slot = self.whole.slot(word)
-            ids += [self.slot_ids[slot]] if slot >= 0 else merge(word, self.ranks)
-        return np.array(ids, "<u4").tobytes()
+        words = [m.encode() for m in self.split.findall(piece.decode())]
+        return b"".join(map(self._word, words))
+
+    def _word(self, word: bytes) -> bytes:
+        slot = self.whole.slot(word)
+        return array("I", [self.slot_ids[slot]] if slot >= 0 else merge(word, self.ranks)).tobytes()
 
     def __missing__(self, piece: bytes) -> bytes:
         """Ids of a piece that follows a space."""
         if len(self) >= MEMO_ENTRIES:
             self.clear()
-        ids = self[piece] = self._piece(b" " + piece)
+        if piece.isalpha():  # ASCII letters after a space are one pre-token
+            ids = self._word(b" " + piece)
+        elif piece[-1:] in (b".", b",") and piece[-2:-1].isalpha():  # as is a stop between a letter and a space
+            ids = self[piece[:-1]] + self._word(piece[-1:])
+        else:
+            ids = self._piece(b" " + piece)
+        self[piece] = ids
         return ids
 
     def encode(self, data: bytes) -> np.ndarray:
         first, *pieces = _CUT.split(data)
-        return np.frombuffer(self._piece(first) + b"".join(map(self.__getitem__, pieces)), "<u4")
+        return np.frombuffer(self._piece(first) + b"".join(map(self.__getitem__, pieces)), np.uint32)
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))

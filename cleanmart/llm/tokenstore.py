@@ -11,8 +11,8 @@ A store is a Parquet table of segments: consecutive documents, by ascending ``do
 from __future__ import annotations
 
 import os
-import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -81,29 +81,41 @@ class DirectCodes:
         return value
 
 
-_STOP_AFTER_LETTER = re.compile(rb"(?<=[a-z])[.,](?=[ \n])")
-
-
 class WordEncoder(dict):
     """Ids of white-space separated pieces, as packed 32-bit integers; known pieces are remembered.
 
-    For vocabularies whose tokenizer lower-cases, drops white space, and joins neither across it nor
-    letters with what follows them.
+    For byte-level vocabularies whose tokenizer lower-cases, drops white space, and joins neither across
+    it nor letters with what follows them.
     """
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True  # a special token's spelling in a text is plain text
+        self.tokenize = self.tokenizer.model.tokenize  # reading ``model`` copies it
+        self.stops = {stop: self._whole([stop])[0] for stop in (b".", b",")} | {b"": b""}
+
+    def _whole(self, pieces: list[bytes]) -> list[bytes]:
+        encoded = self.tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in encoded]
+
+    def _learn(self, pieces: set[bytes]) -> None:
+        others = []
+        for piece in pieces:
+            stop = piece[-1:] if piece[-1:] in self.stops else b""
+            word = piece[: len(piece) - len(stop)]
+            if word.isalpha():  # ASCII letters only: these reach the model as they are
+                self[piece] = array("I", [t.id for t in self.tokenize(word.decode())]).tobytes() + self.stops[stop]
+            else:
+                others.append(piece)
+        self.update(zip(others, self._whole(others)))
 
     def encode(self, data: bytes) -> bytes:
-        pieces = _STOP_AFTER_LETTER.sub(rb" \g<0>", data.lower()).split()
-        new = [p for p in set(pieces) if p not in self]
-        if new:
+        pieces = data.lower().split()
+        if new := set(pieces).difference(self):
             if len(self) > MEMO_ENTRIES:
                 self.clear()
-                new = list(set(pieces))
-            encoded = self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
-            self.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(new, encoded))
+                new = set(pieces)
+            self._learn(new)
         return b"".join(map(self.__getitem__, pieces))
 
 
@@ -120,7 +132,7 @@ def _encoder(vocabulary: str) -> WordEncoder:
 
 
 def _segment(part: int, number: int, first: int, docs: list[tuple[int | None, bytes]]) -> pd.DataFrame:
-    ids = np.frombuffer(b"".join(b for _, b in docs), "<u4")
+    ids = np.frombuffer(b"".join(b for _, b in docs), np.uint32)
     codes = DirectCodes.of(ids)
     row = {
         "part": part, "segment": number, "first_id": first, "n_ids": len(ids),
@@ -138,7 +150,7 @@ def write_store(docs: DataFrame, path: str, vocabulary: str, end_id: int) -> Non
     first.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    end = np.array([end_id], "<u4").tobytes()
+    end = array("I", [end_id]).tobytes()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, part = _encoder(shared.value), TaskContext.get().partitionId()
