@@ -91,27 +91,22 @@ class WordEncoder(dict):
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True  # a special token's spelling in a text is plain text
-        self.tokenize = self.tokenizer.model.tokenize  # reading ``model`` copies it
-        self.stops = {stop: self._whole([stop])[0] for stop in (b".", b",")} | {b"": b""}
+        self.stops = {stop: self._whole([stop])[0] for stop in (b".", b",")}
 
     def _whole(self, pieces: list[bytes]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in encoded]
 
     def _learn(self, pieces: set[bytes]) -> None:
-        others = []
-        for piece in pieces:
-            stop = piece[-1:] if piece[-1:] in self.stops else b""
-            word = piece[: len(piece) - len(stop)]
-            if word.isalpha():  # ASCII letters only: these reach the model as they are
-                self[piece] = array("I", [t.id for t in self.tokenize(word.decode())]).tobytes() + self.stops[stop]
-            else:
-                others.append(piece)
-        self.update(zip(others, self._whole(others)))
+        """A stop after ASCII letters is a token of its own, so the word before it is looked up alone."""
+        stopped = {p for p in pieces if p[-1:] in self.stops and p[-2:-1].isalpha()}
+        words = [w for w in pieces - stopped | {p[:-1] for p in stopped} if w not in self]
+        self.update(zip(words, self._whole(words)))
+        self.update((p, self[p[:-1]] + self.stops[p[-1:]]) for p in stopped)
 
     def encode(self, data: bytes) -> bytes:
         pieces = data.lower().split()
-        if new := set(pieces).difference(self):
+        if new := {p for p in set(pieces) if p not in self}:
             if len(self) > MEMO_ENTRIES:
                 self.clear()
                 new = set(pieces)
