@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cleanmart.session import path_join
 
-MEMO_ENTRIES = 500_000
+MEMO_ENTRIES = 1_000_000
 """Entries a worker remembers per memo; a full memo starts anew, so memory stays bounded."""
 
 _WORD_BYTES = bytes(

@@ -91,6 +91,7 @@ class WordEncoder(dict):
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True  # a special token's spelling in a text is plain text
+        self.tokenize = self.tokenizer.model.tokenize
         self.stops = {stop: self._whole([stop])[0] for stop in (b".", b",")}
 
     def _whole(self, pieces: list[bytes]) -> list[bytes]:
@@ -101,7 +102,10 @@ class WordEncoder(dict):
         """A stop after ASCII letters is a token of its own, so the word before it is looked up alone."""
         stopped = {p for p in pieces if p[-1:] in self.stops and p[-2:-1].isalpha()}
         words = [w for w in pieces - stopped | {p[:-1] for p in stopped} if w not in self]
-        self.update(zip(words, self._whole(words)))
+        others = [w for w in words if not w.isalpha()]
+        self.update(zip(others, self._whole(others)))
+        for word in filter(bytes.isalpha, words):  # ASCII letters reach the model as they are
+            self[word] = array("I", [t.id for t in self.tokenize(word.decode())]).tobytes()
         self.update((p, self[p[:-1]] + self.stops[p[-1:]]) for p in stopped)
 
     def encode(self, data: bytes) -> bytes:
