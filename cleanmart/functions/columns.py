@@ -45,6 +45,11 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trim_space(c: str | Column) -> Column:
+    """The text without surrounding blanks, tabs and line ends."""
+    return F.btrim(_col(c), F.lit(" \t\n\r\f\v"))
+
+
 def safe_decimal(c: str | Column, precision: int, scale: int) -> Column:
     """Text to a decimal rounded half-up to ``scale``; NULL for junk or overflow.
 
@@ -59,7 +64,7 @@ def safe_double(c: str | Column) -> Column:
 
     Surrounding white space is ignored; ``NaN`` and ``Infinity`` are kept as such.
     """
-    t = F.trim(_col(c))
+    t = trim_space(c)
     return F.when(~t.rlike(_NOT_PLAIN_FLOAT), t.try_cast("double"))
 
 
@@ -70,7 +75,7 @@ def _two_digit_year(d: Column) -> Column:
 def parse_date_spelling(c: str | Column, spelling: str) -> Column:
     """Read trimmed text in one of the ``DATE_SPELLINGS``; NULL when it does not fit or is impossible."""
     fmt = dict(DATE_SPELLINGS)[spelling]
-    t = F.trim(_col(c))
+    t = trim_space(c)
     d = F.when(t.rlike(_SPELLING_SHAPES[spelling]), F.try_to_date(t, fmt))
     return _two_digit_year(d) if spelling == "dmon" else d
 
@@ -99,7 +104,7 @@ def parse_date_lenient(c: str | Column) -> Column:
     space or 'T' and a valid time of day.  Impossible calendar dates still give NULL.  The cleaner's
     reading is tried first: it settles most values, and only the rest reach the wider pattern.
     """
-    t = F.trim(_col(c))
+    t = trim_space(c)
 
     def part(i: int) -> Column:
         return F.regexp_extract(t, _YMD_WITH_TIME, i)
@@ -152,8 +157,10 @@ def safe_ratio(
     shift = scale + den_scale - num_scale
     top = F.abs(n) * F.lit(10**shift) if shift >= 0 else F.abs(n)
     bottom = F.abs(d) if shift >= 0 else F.abs(d) * F.lit(10**-shift)
-    q = F.floor((top * 2 + bottom) / (bottom * 2))
-    sign = F.signum(n) * F.signum(d)
+    # The remainder goes first: a decimal division that comes out even needs no rounding.
+    doubled, whole = (top * 2 + bottom).cast("decimal(38,0)"), (bottom * 2).cast("decimal(38,0)")
+    q = ((doubled - doubled % whole) / whole).cast("decimal(38,0)")
+    sign = (F.signum(n) * F.signum(d)).cast("int")
     value = (q * sign).cast("decimal(38,0)") / F.lit(10**scale)
     return F.when(d != 0, value.cast(DecimalType(precision, scale)))
 

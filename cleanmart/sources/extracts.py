@@ -16,9 +16,13 @@ file's first line is its header; the delimiter is the character after the first
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cleanmart.session import path_join
 from cleanmart.sources.tables import CSV_COLUMNS
 
 BLOCK_LINES = 65536
@@ -142,15 +146,18 @@ def parse_timesheet_extracts(lines: DataFrame) -> DataFrame:
 
 
 def land_extracts(lines: DataFrame, target: str, loaded_at=None) -> DataFrame:
-    """Land every delivered file into ``<target>/raw/<kind>`` and report each file.
-
-    Landed rows carry ``source_file`` = the file name and ``loaded_at`` = the landing time.  The raw
-    tables are partitioned by ``source_file`` and written with dynamic partition overwrite, so
-    landing a file again replaces its rows instead of adding copies; a failed file lands nothing.
-    Returns ``file_name, kind, records, rows_landed, status``, stored beside the raw tables.
+    """Land every delivered file below ``<target>/landed`` and report each file.
+
+    Landed rows carry ``source_file`` = the file name and ``loaded_at`` = the landing time.  Every run
+    adds a load of its own, and its report says which files that load speaks for, those that failed
+    or held no rows included.  ``read_landed`` takes each file's rows from its last load, so landing a
+    file again replaces its rows, and a failed one leaves none.  The report is written last: a run
+    that stops before has landed nothing.
+    Returns ``file_name, kind, records, rows_landed, status``.
     """
     from pyspark import StorageLevel
 
+    load = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     recs = parse_records(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         status = file_status(recs, lines).persist(StorageLevel.MEMORY_AND_DISK)
@@ -159,24 +166,20 @@ def land_extracts(lines: DataFrame, target: str, loaded_at=None) -> DataFrame:
             rows = landed_rows(recs, status, kind).select(
                 *CSV_COLUMNS[kind], stamp.alias("loaded_at"), F.col("file_name").alias("source_file")
             )
-            (
-                rows.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("source_file")
-                .parquet(f"{target.rstrip('/')}/raw/{kind}")
-            )
-        report = status.select(
-            "file_name",
-            "kind",
-            "records",
-            F.when(F.col("status") == "landed", F.col("records")).otherwise(F.lit(0)).cast("bigint").alias(
-                "rows_landed"
-            ),
-            "status",
-        )
-        report_path = f"{target.rstrip('/')}/raw/_landing_report"
-        report.write.mode("overwrite").parquet(report_path)
+            rows.write.parquet(path_join(target, "landed", kind, f"load={load}"))
+        landed = F.when(F.col("status") == "landed", F.col("records")).otherwise(F.lit(0)).cast("bigint")
+        report = status.select("file_name", "kind", "records", landed.alias("rows_landed"), "status")
+        report_path = path_join(target, "landed", "report", f"load={load}")
+        report.write.parquet(report_path)
         status.unpersist()
     finally:
         recs.unpersist()
     return lines.sparkSession.read.parquet(report_path)
+
+
+def read_landed(spark: SparkSession, target: str, kind: str) -> DataFrame:
+    """The landed rows of one kind, each file's from its last load."""
+    report = spark.read.parquet(path_join(target, "landed", "report"))
+    last = report.groupBy(F.col("file_name").alias("source_file")).agg(F.max("load").alias("load"))
+    rows = spark.read.parquet(path_join(target, "landed", kind))
+    return rows.join(last, ["source_file", "load"], "left_semi").select(*CSV_COLUMNS[kind], "source_file", "loaded_at")

@@ -2,23 +2,53 @@
 
 A warehouse is a folder with one sub-folder per layer (``raw``, ``intermediate``, ``marts``,
 ``audit``, ``exports``) and one Parquet table per model.  Tables are always addressed by path, so a
-new application finds the tables an earlier one wrote, and an overwrite replaces them in full even
-when the earlier run came from another process.
+new application finds the tables an earlier one wrote.
 
-An overwrite is not atomic: readers running during a refresh can see a partly written table.
+Every publication of a table is a new version in a folder of its own, which counts as soon as Spark
+has committed it.  Readers get the newest committed version.  A result that was read before stays
+readable while later runs publish, and a run that fails leaves the earlier version in force.
+Superseded versions are not removed here: only the operator of a warehouse knows when the last reader
+is done.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cleanmart.session import path_join
 
+VERSION = "version-"
+
 
 def table_path(target: str, layer: str, name: str) -> str:
     return path_join(target, layer, name)
 
 
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    fs, p = _file_system(spark, path)
+    return fs.exists(p)
+
+
+def current_version(spark: SparkSession, target: str, layer: str, name: str) -> str | None:
+    """The folder of the table's newest committed version, if it has one."""
+    path = table_path(target, layer, name)
+    fs, p = _file_system(spark, path)
+    if not fs.exists(p):
+        return None
+    versions = sorted(f.getPath().getName() for f in fs.listStatus(p))
+    versions = [path_join(path, v) for v in versions if v.startswith(VERSION)]
+    return next((v for v in reversed(versions) if path_exists(spark, path_join(v, "_SUCCESS"))), None)
+
+
 def publish_table(
     df: DataFrame,
     target: str,
@@ -27,55 +57,26 @@ def publish_table(
     order_by: list | None = None,
     partition_by: list[str] | None = None,
 ) -> str:
-    """Replace the stored table ``<target>/<layer>/<name>`` in full with ``df``.
+    """Store ``df`` as the new version of ``<target>/<layer>/<name>`` and return the version's folder.
 
     ``order_by`` stores the rows range-partitioned and sorted, so the parts read back in order.
-    ``partition_by`` lays the table out in partition folders (with dynamic overwrite, only the
-    partitions present in ``df`` are replaced).
+    ``partition_by`` lays the version out in partition folders.
     """
-    path = table_path(target, layer, name)
-    out = df.orderBy(*order_by) if order_by else df
-    writer = out.write.mode("overwrite")
+    path = path_join(table_path(target, layer, name), f"{VERSION}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    writer = (df.orderBy(*order_by) if order_by else df).write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    else:
-        # A whole-table refresh replaces every row, whatever the session's overwrite mode.
-        writer = writer.option("partitionOverwriteMode", "static")
     writer.parquet(path)
     return path
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on whatever file system it names."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def table_exists(spark: SparkSession, target: str, layer: str, name: str) -> bool:
-    return path_exists(spark, table_path(target, layer, name))
+    return current_version(spark, target, layer, name) is not None
 
 
 def scan_table(spark: SparkSession, target: str, layer: str, name: str) -> DataFrame:
-    """Read a stored table, including one written by another application."""
-    return spark.read.parquet(table_path(target, layer, name))
-
-
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose a result to SQL for this session without storing it."""
-    df.createOrReplaceTempView(name)
-    return df
-
-
-def store_failures(offenders: DataFrame, target: str, check_name: str) -> DataFrame:
-    """Replace the audit table of one check with its offending rows (even when there are none).
-
-    Returns the stored rows, read back, so that later counts come from the audit table itself.
-    """
-    publish_table(offenders, target, "audit", check_name)
-    return scan_table(offenders.sparkSession, target, "audit", check_name)
-
-
-def count_rows(df: DataFrame) -> int:
-    """Whole-table row count."""
-    return df.count()
+    """Read a stored table's newest version, including one written by another application."""
+    version = current_version(spark, target, layer, name)
+    if version is None:
+        raise FileNotFoundError(f"no committed version of {table_path(target, layer, name)}")
+    return spark.read.parquet(version)

@@ -14,6 +14,7 @@ from cleanmart.operators.contracts import publish_contracted
 from cleanmart.plans.build import CONTRACTS, Models
 from cleanmart.plans import marts
 from cleanmart.sources.csvfiles import export_csv, land_raw, read_raw_csv
+from cleanmart.sources.store import scan_table
 
 LOADED = dt.datetime(2023, 4, 1, 12, 0, 0)
 
@@ -145,7 +146,7 @@ def test_failed_contract_keeps_the_earlier_table(spark, tmp_path):
     broken = m.dim_projects.unionByName(m.dim_projects.limit(1))
     status = publish_contracted(broken, target, CONTRACTS["dim_projects"])
     assert not status.published and not status.key_ok
-    assert spark.read.parquet(os.path.join(target, "marts", "dim_projects")).count() == 5
+    assert scan_table(spark, target, "marts", "dim_projects").count() == 5
     wrong_type = m.dim_projects.withColumn("budget", F.col("budget").cast("double"))
     assert not publish_contracted(wrong_type, target, CONTRACTS["dim_projects"]).schema_ok
 
@@ -208,7 +209,7 @@ def test_landing_reads_semicolons_and_quoted_line_breaks(spark, tmp_path):
     f.write_text('project_id;project_name;budget\nP1;"two\nlines";10\nP2;"a;b";\n', encoding="utf-8")
     out = land_raw(spark, {"projects": str(f)}, str(tmp_path / "wh"), sep=";", multi_line=True)
     assert out.collect()[0].rows == 2
-    landed = spark.read.parquet(str(tmp_path / "wh" / "raw" / "projects"))
+    landed = scan_table(spark, str(tmp_path / "wh"), "raw", "projects")
     assert {r.project_name for r in landed.collect()} == {"two\nlines", "a;b"}
 
 
@@ -228,3 +229,10 @@ def test_fact_and_its_rollups_balance(spark, edge):
     assert m.agg_hours_per_project.agg(F.sum("total_hours")).first()[0] == total
     assert m.agg_hours_per_project_monthly.agg(F.sum("total_hours")).first()[0] == total
     assert marts.rank_projects_by_hours(m.agg_hours_per_project).agg(F.sum("share")).first()[0] == pytest.approx(1.0)
+
+
+def test_a_result_stays_readable_when_its_table_is_stored_again(spark, edge):
+    first = jobs.check_timesheet_employee_not_null(spark, edge)
+    rows = sorted(map(str, first.collect()))
+    jobs.run_source_checks(spark, edge)
+    assert sorted(map(str, first.collect())) == rows

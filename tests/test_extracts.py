@@ -92,7 +92,10 @@ def test_landing_replaces_a_relanded_file(spark, scratch_dir):
     report = extracts.land_extracts(lines, scratch_dir)
     assert [(r.records, r.rows_landed, r.status) for r in report.collect()] == [(2, 2, "landed")]
     extracts.land_extracts(lines, scratch_dir)
-    landed = spark.read.parquet(os.path.join(scratch_dir, "raw", "employees"))
+    landed = extracts.read_landed(spark, scratch_dir, "employees")
     assert landed.count() == 2
     assert landed.select("source_file").distinct().collect()[0][0] == "in/1/employees_1.csv"
     assert landed.where(F.col("employee_id") == "E1").select("name").first()[0] == "Ann"
+    broken = spark.createDataFrame([*rows[:2], ("in/1/employees_1.csv", 3, "E2,Bo,Data Analyst,extra")], lines.schema)
+    assert extracts.land_extracts(broken, scratch_dir).first()["rows_landed"] == 0
+    assert extracts.read_landed(spark, scratch_dir, "employees").count() == 0

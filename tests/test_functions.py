@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from cleanmart.functions import columns
 from cleanmart.functions import (
     date_spelling,
     parse_date,
@@ -69,3 +70,17 @@ def test_surrogate_key_treats_null_as_empty(spark):
                                "e string, p string, d date")
     got = [r[0] for r in df.select(surrogate_key("e", "p", "d")).collect()]
     assert got == ["13292a7d92a436d15a4d437f275d5193", "2a35bc94f6d074cbf228eea82d0948fa"]
+
+
+def test_ratio_of_large_totals_is_exact(spark):
+    rows = [("126673.01", "380000.03"), ("99999999999999.99", "0.01"), ("-5.00", "3.00")]
+    df = spark.createDataFrame(rows, "a string, b string").selectExpr("cast(a as decimal(16,2)) a", "cast(b as decimal(16,2)) b")
+    got = [str(r[0]) for r in df.select(columns.safe_ratio("a", "b", precision=30)).collect()]
+    assert got == ["0.3333", "9999999999999999.0000", "-1.6667"]
+
+
+def test_white_space_around_values_is_ignored(spark):
+    row = spark.createDataFrame([("8d\t", "\t8.5\n", "03/04/2023\t")], "a string, b string, c string").select(
+        columns.safe_double("a"), columns.safe_double("b"), columns.parse_date_lenient("c").cast("string")
+    )
+    assert tuple(row.first()) == (None, 8.5, "2023-04-03")
