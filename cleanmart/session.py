@@ -87,6 +87,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = configured
     else:
         root = spark.sparkContext.getCheckpointDir() or _join(warehouse_root(spark), "_checkpoints")
+        if spark.sparkContext.getCheckpointDir() is None and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
