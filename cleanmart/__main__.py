@@ -1,7 +1,8 @@
 """Command line: ``python -m cleanmart <job> <data_dir> [--conf key=value ...]``.
 
 ``refresh`` rebuilds the whole warehouse for ``data_dir`` and prints the stored row counts; any
-other name runs that job from ``cleanmart.jobs`` and prints its rows.
+other name runs that job from ``cleanmart.jobs`` and prints its rows.  The exit status is 1 if the rows
+grade checks and one of them is an error.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from cleanmart import jobs
 from cleanmart.session import build_session
 
 
-def main(argv: list[str] | None = None) -> None:
+def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="cleanmart")
     parser.add_argument("job", help="'refresh' or the name of a job in cleanmart.jobs")
     parser.add_argument("data_dir", help="folder holding the raw tables as Parquet")
@@ -26,10 +27,12 @@ def main(argv: list[str] | None = None) -> None:
             spark.conf.set(key, value)
     name = "refresh_warehouse" if args.job == "refresh" else args.job
     df = getattr(jobs, name)(spark, args.data_dir)
-    for row in df.collect():
+    rows = df.collect()
+    for row in rows:
         print(*row, sep="\t")
     spark.stop()
+    return int({"check_name", "status"} <= set(df.columns) and any(row["status"] == "error" for row in rows))
 
 
 if __name__ == "__main__":
-    main()
+    raise SystemExit(main())

@@ -15,7 +15,8 @@ from cleanmart.plans.build import CONTRACTS, Models, stored_order
 from cleanmart.session import path_join, state_dir, warehouse_dir, warehouse_root
 from cleanmart.sources.store import publish_table, scan_table
 from cleanmart.sources import extracts
-from cleanmart.sources.tables import read_extract_lines, read_raw, read_raw_tables
+from cleanmart.sources.csvfiles import land_raw
+from cleanmart.sources.tables import RAW_TABLES, read_extract_lines, read_raw, read_raw_tables
 
 
 class ContractViolation(RuntimeError):
@@ -27,15 +28,32 @@ def _models(spark: SparkSession, data_dir: str) -> Models:
 
 
 def _publish(spark: SparkSession, data_dir: str, name: str, df: DataFrame, fail: bool = False) -> DataFrame:
-    """Publish a contracted model if its contract holds and return the stored rows."""
+    """Publish a contracted model if its contract holds; returns the rows as written."""
     target = warehouse_dir(spark, data_dir)
     contract = CONTRACTS[name]
     status = publish_contracted(df, target, contract, order_by=stored_order(name))
-    if status.published:
-        return scan_table(spark, target, contract.layer, name)
-    if fail:
+    if fail and not status.published:
         raise ContractViolation(f"{name} not published: {status}")
-    return df
+    return spark.read.parquet(status.path) if status.path else df
+
+
+def _over_written_fact(spark: SparkSession, data_dir: str) -> tuple[Models, bool]:
+    """The models over a fact that is written once, and whether its contract let it be published.
+
+    Reports then start from files of even size, wherever the joins before put a project's rows.
+    """
+    m = _models(spark, data_dir)
+    status = publish_contracted(m.fct_timesheets, warehouse_dir(spark, data_dir), CONTRACTS["fct_timesheets"])
+    return m.over_fact(spark.read.parquet(status.path)), status.published
+
+
+def _publish_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Build the fact, then a report on it.
+
+    While the fact breaks its key, a report would count some days twice; it is returned, not published.
+    """
+    m, sound = _over_written_fact(spark, data_dir)
+    return _publish(spark, data_dir, name, m.table(name)) if sound else m.table(name)
 
 
 # staging ---------------------------------------------------------------------------------------
@@ -81,16 +99,15 @@ def build_fact_timesheets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hours_per_project(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _publish(spark, data_dir, "agg_hours_per_project", _models(spark, data_dir).agg_hours_per_project)
+    return _publish_report(spark, data_dir, "agg_hours_per_project")
 
 
 def hours_per_project_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _models(spark, data_dir)
-    return _publish(spark, data_dir, "agg_hours_per_project_monthly", m.agg_hours_per_project_monthly)
+    return _publish_report(spark, data_dir, "agg_hours_per_project_monthly")
 
 
 def project_economics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _publish(spark, data_dir, "rpt_project_economics", _models(spark, data_dir).rpt_project_economics)
+    return _publish_report(spark, data_dir, "rpt_project_economics")
 
 
 def hours_per_employee(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,16 +123,15 @@ def hours_per_role_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_burn_down(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _models(spark, data_dir)
-    return marts.project_burn_down(m.agg_hours_per_project_monthly, m.dim_projects)
+    return marts.project_burn_down(hours_per_project_monthly(spark, data_dir), _models(spark, data_dir).dim_projects)
 
 
 def rank_projects_by_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.rank_projects_by_hours(_models(spark, data_dir).agg_hours_per_project)
+    return marts.rank_projects_by_hours(hours_per_project(spark, data_dir))
 
 
 def idle_projects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.idle_projects(_models(spark, data_dir).rpt_project_economics)
+    return marts.idle_projects(project_economics(spark, data_dir))
 
 
 # checks ----------------------------------------------------------------------------------------
@@ -131,9 +147,17 @@ def _source_check(name: str):
     return job
 
 
+def _published_marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The stored tables that mart checks read; a warehouse that lacks one is built first."""
+    target = warehouse_dir(spark, data_dir)
+    if refresh.stored_names(spark, target, refresh.CHECKED_MARTS) != refresh.CHECKED_MARTS:
+        refresh.build_all(spark, read_raw_tables(spark, data_dir), target)
+    return refresh.stored_marts(spark, target)
+
+
 def _mart_check(name: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        tables = _models(spark, data_dir).marts_for_checks()
+        tables = _published_marts(spark, data_dir)
         return audit.run_single_check(spark, tables, name, warehouse_dir(spark, data_dir))
 
     job.__name__ = name
@@ -169,7 +193,7 @@ def run_source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = _models(spark, data_dir).marts_for_checks()
+    tables = _published_marts(spark, data_dir)
     results, _ = audit.run_mart_checks(spark, tables, warehouse_dir(spark, data_dir))
     return results
 
@@ -245,11 +269,11 @@ def review_issue_aging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_employees_per_project(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.approx_distinct_employees_per_project(_models(spark, data_dir).fct_timesheets)
+    return analysis.approx_distinct_employees_per_project(_over_written_fact(spark, data_dir)[0].fct_timesheets)
 
 
 def approx_hours_percentiles_per_project(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.approx_hours_percentiles_per_project(_models(spark, data_dir).fct_timesheets)
+    return analysis.approx_hours_percentiles_per_project(_over_written_fact(spark, data_dir)[0].fct_timesheets)
 
 
 def approx_raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,7 +290,8 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_mart_csvs(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _models(spark, data_dir)
+    """Build the fact and its reports and export them; fails if the fact breaks its contract."""
+    m = _models(spark, data_dir).over_fact(build_fact_timesheets(spark, data_dir))
     tables = {n: m.table(n) for n in refresh.EXPORTS}
     return refresh.export_marts(spark, tables, warehouse_dir(spark, data_dir))
 
@@ -283,19 +308,19 @@ def publish_contracted_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return refresh.primary_key_violations(_models(spark, data_dir))
+    return refresh.primary_key_violations(_over_written_fact(spark, data_dir)[0])
 
 
 def declared_check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    return refresh.declared_check_constraints(_models(spark, data_dir))
+    return refresh.declared_check_constraints(_over_written_fact(spark, data_dir)[0])
 
 
 def declared_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return refresh.declared_foreign_keys(_models(spark, data_dir))
+    return refresh.declared_foreign_keys(_over_written_fact(spark, data_dir)[0])
 
 
 def reconcile_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return refresh.reconcile_marts(spark, _models(spark, data_dir))
+    return refresh.reconcile_marts(spark, _over_written_fact(spark, data_dir)[0])
 
 
 def rerun_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -316,6 +341,24 @@ def land_raw_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.land_extracts(read_extract_lines(spark, data_dir), warehouse_dir(spark, data_dir))
 
 
+def build_from_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the files in ``extract_lines`` and rebuild a warehouse from all rows landed so far.
+
+    It has a folder of its own beside the one built from the raw tables.  Row count per table.
+    """
+    target = path_join(warehouse_dir(spark, data_dir), "from_extracts")
+    extracts.land_extracts(read_extract_lines(spark, data_dir), target)
+    raw = {kind: extracts.read_landed(spark, target, kind) for kind in RAW_TABLES}
+    return refresh.refresh_warehouse(spark, raw, target)
+
+
+def build_from_csv(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Land ``projects.csv``, ``employees.csv`` and ``timesheets.csv`` and rebuild the warehouse from them."""
+    target = warehouse_dir(spark, csv_dir)
+    land_raw(spark, {kind: path_join(csv_dir, f"{kind}.csv") for kind in RAW_TABLES}, target)
+    return refresh.refresh_warehouse(spark, {k: scan_table(spark, target, "raw", k) for k in RAW_TABLES}, target)
+
+
 def parse_timesheet_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.parse_timesheet_extracts(read_extract_lines(spark, data_dir))
 
@@ -323,18 +366,20 @@ def parse_timesheet_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 # incremental maintenance ------------------------------------------------------------------------
 
 
-def _merge_all(spark: SparkSession, data_dir: str) -> str:
+def _merge_all(spark: SparkSession, data_dir: str) -> tuple[str, Models]:
     m = _models(spark, data_dir)
     state = state_dir(spark, data_dir, "incremental_fact")
     incremental.merge_deliveries(spark, m.raw["timesheets"], m.dim_employees, m.dim_projects, state)
-    return state
+    return state, m
 
 
 def incremental_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every delivery not merged before, in load order; returns the maintained fact."""
-    return incremental.incremental_fact(spark, _merge_all(spark, data_dir))
+    state, m = _merge_all(spark, data_dir)
+    return incremental.incremental_fact(spark, state, m.dim_employees, m.dim_projects)
 
 
 def incremental_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge pending deliveries and return the monthly project rollup kept alongside the fact."""
-    return incremental.incremental_rollup(spark, _merge_all(spark, data_dir))
+    state, m = _merge_all(spark, data_dir)
+    return incremental.incremental_rollup(spark, state, m.dim_projects)

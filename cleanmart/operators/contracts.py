@@ -1,22 +1,21 @@
 """Contracts on published tables: a violated contract blocks the write of that table.
 
 Parquet tables enforce no schema, key or check constraints, and ``DataFrame.to(schema)`` casts
-silently, so every rule is a Spark query run before the write.  Column names, order and types are
+silently, so every rule is a Spark query run before a version is put in force.  Column names, order and types are
 compared directly (nullability ignored).  A table that fails keeps its earlier stored version.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cleanmart.operators.checks import find_orphans
-from cleanmart.sources.store import publish_table
+from cleanmart.sources.store import commit_version, write_version
 
 
 @dataclass(frozen=True)
@@ -77,6 +76,7 @@ class ContractStatus:
     schema_ok: bool
     key_ok: bool
     not_null_ok: bool
+    path: str | None = None
 
     @property
     def published(self) -> bool:
@@ -107,22 +107,19 @@ def contract_status(df: DataFrame, contract: Contract) -> ContractStatus:
 
 
 def publish_contracted(
-    df: DataFrame,
-    target: str,
-    contract: Contract,
-    order_by: list | None = None,
-    partition_by: list[str] | None = None,
+    df: DataFrame, target: str, contract: Contract, order_by: list | None = None
 ) -> ContractStatus:
-    """Write ``df`` as ``contract.table`` only if its contract holds; else leave the stored table.
+    """Write ``df`` as a version of ``contract.table``, in force only if its contract holds.
 
-    The candidate rows are persisted while the rules are checked so they are computed once; if an
-    executor is lost its blocks are recomputed from the same deterministic plan.
+    The rules run over the written files, so the rows are computed once.  A version that breaks a rule
+    stays in its folder for inspection (``path`` of the status) while readers get the earlier one.
+    Rows of a wrong schema are not written at all.
     """
-    cand = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        status = contract_status(cand, contract)
-        if status.published:
-            publish_table(cand, target, contract.layer, contract.table, order_by=order_by, partition_by=partition_by)
-    finally:
-        cand.unpersist()
+    if not schema_matches(df, contract):
+        return contract_status(df, contract)
+    spark = df.sparkSession
+    path = write_version(df, target, contract.layer, contract.table, order_by)
+    status = replace(contract_status(spark.read.parquet(path), contract), path=path)
+    if status.published:
+        commit_version(spark, path)
     return status

@@ -29,7 +29,7 @@ from cleanmart.operators.contracts import (
     publish_contracted,
 )
 from cleanmart.plans import audit, marts, staging
-from cleanmart.plans.build import BUILT_TABLES, CONTRACTS, Models, stored_order
+from cleanmart.plans.build import BUILT_TABLES, CONTRACTS, STAGING_TABLES, Models, stored_order
 from cleanmart.session import WAREHOUSE_CONF, path_join
 from cleanmart.sources.csvfiles import export_csv, export_single_csv
 from cleanmart.sources.store import publish_table, scan_table, table_exists
@@ -107,17 +107,21 @@ def build_all(spark: SparkSession, raw: dict[str, DataFrame], target: str) -> Re
     return res
 
 
+CHECKED_MARTS = ["fct_timesheets", "dim_employees", "dim_projects", "agg_hours_per_project_monthly"]
+
+
 def stored_marts(spark: SparkSession, target: str) -> dict[str, DataFrame]:
-    names = ["fct_timesheets", "dim_employees", "dim_projects", "agg_hours_per_project_monthly"]
-    return {n: stored(spark, target, n) for n in names}
+    """The published tables that the mart checks read."""
+    return {n: stored(spark, target, n) for n in CHECKED_MARTS}
 
 
 def export_marts(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> DataFrame:
-    """Write the fact and three reports as headered CSV folders; ``table_name, rows_written``.
+    """Write the given ones of the fact and three reports as headered CSV folders; ``table_name, rows_written``.
 
     Rows written are counted from the exported files themselves.
     """
-    for name, order_name in EXPORTS.items():
+    exports = {name: order_name for name, order_name in EXPORTS.items() if name in tables}
+    for name, order_name in exports.items():
         export_csv(
             tables[name],
             path_join(target, "exports", name),
@@ -126,14 +130,14 @@ def export_marts(spark: SparkSession, tables: dict[str, DataFrame], target: str)
             count=False,
         )
     tags = []
-    for name in EXPORTS:
+    for name in exports:
         back = spark.read.option("header", "true").option("multiLine", "true").csv(path_join(target, "exports", name))
         tags.append(back.select(F.lit(name).alias("table_name")))
     allrows = tags[0]
     for t in tags[1:]:
         allrows = allrows.unionByName(t)
     counts = allrows.groupBy("table_name").agg(F.count(F.lit(1)).cast("bigint").alias("rows_written"))
-    names = spark.createDataFrame([(n,) for n in EXPORTS], "table_name string")
+    names = spark.createDataFrame([(n,) for n in exports], "table_name string")
     return names.join(counts, "table_name", "left").select(
         "table_name", F.coalesce(F.col("rows_written"), F.lit(0)).cast("bigint").alias("rows_written")
     )
@@ -167,17 +171,20 @@ def table_counts(spark: SparkSession, target: str, names: list[str] = BUILT_TABL
 
 
 def refresh_warehouse(spark: SparkSession, raw: dict[str, DataFrame], target: str) -> DataFrame:
-    """Rebuild, check, report and export; returns ``table_name, row_count`` per built table."""
+    """Rebuild, check, report and export; returns ``table_name, row_count`` per table this run built.
+
+    A table that its contract kept from being published is neither counted nor exported, although an
+    earlier version of it may be stored.
+    """
     res = build_all(spark, raw, target)
     results, offenders = audit.run_source_checks(spark, raw, target)
     published = [n for n, s in res.statuses.items() if s.published]
-    mart_inputs = {"fct_timesheets", "dim_employees", "dim_projects", "agg_hours_per_project_monthly"}
-    if mart_inputs <= set(published):
+    if set(CHECKED_MARTS) <= set(published):
         audit.run_mart_checks(spark, stored_marts(spark, target), target)
     write_report(spark, audit.validation_issues_report(results, offenders), target)
-    if set(EXPORTS) <= set(published):
-        export_marts(spark, {n: stored(spark, target, n) for n in EXPORTS}, target)
-    return table_counts(spark, target)
+    if exported := [n for n in EXPORTS if n in published]:
+        export_marts(spark, {n: stored(spark, target, n) for n in exported}, target)
+    return table_counts(spark, target, STAGING_TABLES + published)
 
 
 # contract gate and declared rules -------------------------------------------------------------

@@ -4,8 +4,9 @@ A warehouse is a folder with one sub-folder per layer (``raw``, ``intermediate``
 ``audit``, ``exports``) and one Parquet table per model.  Tables are always addressed by path, so a
 new application finds the tables an earlier one wrote.
 
-Every publication of a table is a new version in a folder of its own, which counts as soon as Spark
-has committed it.  Readers get the newest committed version.  A result that was read before stays
+Every publication of a table is a new version in a folder of its own.  It counts once a marker file
+stands in that folder, which is written last, so rows can be checked as stored before anyone reads
+them.  Readers get the newest version that has one.  A result that was read before stays
 readable while later runs publish, and a run that fails leaves the earlier version in force.
 Superseded versions are not removed here: only the operator of a warehouse knows when the last reader
 is done.
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cleanmart.session import path_join
 
 VERSION = "version-"
+MARKER = "_PUBLISHED"
 
 
 def table_path(target: str, layer: str, name: str) -> str:
@@ -46,10 +48,10 @@ def current_version(spark: SparkSession, target: str, layer: str, name: str) ->
         return None
     versions = sorted(f.getPath().getName() for f in fs.listStatus(p))
     versions = [path_join(path, v) for v in versions if v.startswith(VERSION)]
-    return next((v for v in reversed(versions) if path_exists(spark, path_join(v, "_SUCCESS"))), None)
+    return next((v for v in reversed(versions) if path_exists(spark, path_join(v, MARKER))), None)
 
 
-def publish_table(
+def write_version(
     df: DataFrame,
     target: str,
     layer: str,
@@ -57,7 +59,7 @@ def publish_table(
     order_by: list | None = None,
     partition_by: list[str] | None = None,
 ) -> str:
-    """Store ``df`` as the new version of ``<target>/<layer>/<name>`` and return the version's folder.
+    """Write ``df`` as a version of ``<target>/<layer>/<name>`` that no reader sees yet; returns its folder.
 
     ``order_by`` stores the rows range-partitioned and sorted, so the parts read back in order.
     ``partition_by`` lays the version out in partition folders.
@@ -70,6 +72,26 @@ def publish_table(
     return path
 
 
+def commit_version(spark: SparkSession, path: str) -> None:
+    """Put a written version in force."""
+    fs, marker = _file_system(spark, path_join(path, MARKER))
+    fs.create(marker).close()
+
+
+def publish_table(
+    df: DataFrame,
+    target: str,
+    layer: str,
+    name: str,
+    order_by: list | None = None,
+    partition_by: list[str] | None = None,
+) -> str:
+    """Store ``df`` as the table's new version, in force at once; returns the version's folder."""
+    path = write_version(df, target, layer, name, order_by, partition_by)
+    commit_version(df.sparkSession, path)
+    return path
+
+
 def table_exists(spark: SparkSession, target: str, layer: str, name: str) -> bool:
     return current_version(spark, target, layer, name) is not None
 
