@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -77,14 +78,23 @@ class Models:
     unigrams: np.ndarray
     """Counts by place, those of all other words last."""
 
+    @cached_property
+    def word_chances(self) -> np.ndarray:
+        """Unigram probabilities by place."""
+        return (self.unigrams + 0.5) / (self.unigrams + 0.5).sum(axis=0)
+
+    @cached_property
+    def pair_counts(self) -> np.ndarray:
+        """Counts of the pairs by place, those of all other pairs (none) last."""
+        return np.vstack([self.pairs.counts, np.zeros(2)])
+
     def losses(self, data: bytes) -> tuple[int, float | None, float | None]:
         """Words, and their mean loss in nats under the target and under the background model."""
         places = self.words.find(word_hashes(alphanumeric_words(data)))
         if not len(places):
             return 0, None, None
-        single = (self.unigrams + 0.5) / (self.unigrams + 0.5).sum(axis=0)
-        chance = single[places]
-        seen = np.vstack([self.pairs.counts, np.zeros(2)])[self.pairs.find(_pairs(places))]
+        chance = self.word_chances[places]
+        seen = self.pair_counts[self.pairs.find(_pairs(places))]
         before = self.unigrams[places[:-1]]
         chance[1:] = (seen + PRIOR * chance[1:]) / (before + PRIOR)
         target, background = -np.log(chance).mean(axis=0)
