@@ -2,7 +2,7 @@
 
 ``refresh`` rebuilds the whole warehouse for ``data_dir`` and prints the stored row counts; any
 other name runs that job from ``cleanmart.jobs`` and prints its rows.  The exit status is 1 if the rows
-grade checks and one of them is an error.
+grade checks and one of them is an error, or carry an exit status of their own that is not 0.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ def main(argv: list[str] | None = None) -> int:
     for row in rows:
         print(*row, sep="\t")
     spark.stop()
+    if "exit_status" in df.columns:
+        return max((row["exit_status"] for row in rows), default=0)
     return int({"check_name", "status"} <= set(df.columns) and any(row["status"] == "error" for row in rows))
 
 

@@ -8,9 +8,10 @@ for that input and return what they stored, read back; the others return a lazy
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cleanmart.operators.contracts import publish_contracted
-from cleanmart.plans import analysis, audit, incremental, marts, refresh, staging
+from cleanmart.plans import analysis, audit, history, incremental, marts, recovery, refresh, staging
 from cleanmart.plans.build import CONTRACTS, Models, stored_order
 from cleanmart.session import path_join, state_dir, warehouse_dir, warehouse_root
 from cleanmart.sources.store import publish_table, scan_table
@@ -198,6 +199,14 @@ def run_mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return results
 
 
+def audit_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all source and mart checks; one row per checked table, with exit status 1 if an error was found.
+
+    Every check's failing rows are stored first.  Run as a command, the job ends with that status.
+    """
+    return audit.summarize_checks(run_source_checks(spark, data_dir).unionByName(run_mart_checks(spark, data_dir)))
+
+
 def validation_issues_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the source checks, then write and return the validation report table."""
     raw = read_raw_tables(spark, data_dir)
@@ -240,6 +249,25 @@ def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.conflicting_duplicates(read_raw(spark, data_dir, "timesheets"))
 
 
+def overbooked_employee_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    return analysis.overbooked_employee_days(stage_timesheets_dedup_parsed(spark, data_dir), m.stg_employees, m.stg_projects)
+
+
+def recover_mistyped_timesheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    return recovery.recover_mistyped_timesheets(m.raw["timesheets"], m.stg_employees, m.stg_projects)
+
+
+def dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_raw_tables(spark, data_dir)
+    return history.dimension_history(raw["projects"], raw["employees"])
+
+
+def fact_as_of_work_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.fact_as_of_work_date(accept_timesheets(spark, data_dir), dimension_history(spark, data_dir))
+
+
 def surrogate_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _models(spark, data_dir)
     return analysis.surrogate_key_collisions(m.stg_timesheets, m.int_timesheets_validated)
@@ -289,6 +317,11 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_warehouse(spark, read_raw_tables(spark, data_dir), warehouse_dir(spark, data_dir))
 
 
+def describe_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild every table and list its columns: type, stored descriptions, number of NULLs."""
+    return refresh.describe_warehouse(spark, read_raw_tables(spark, data_dir), warehouse_dir(spark, data_dir))
+
+
 def export_mart_csvs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact and its reports and export them; fails if the fact breaks its contract."""
     m = _models(spark, data_dir).over_fact(build_fact_timesheets(spark, data_dir))
@@ -352,6 +385,25 @@ def build_from_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_warehouse(spark, raw, target)
 
 
+def build_warehouse_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the files in ``extract_lines``, build a warehouse from them alone, return the economics report.
+
+    Files spell one day in several ways, so timesheets are deduplicated after their dates are read.  The
+    report on each file, failed ones included, is stored beside the landed rows.
+    """
+    target = path_join(warehouse_dir(spark, data_dir), "from_files")
+    files = extracts.land_extracts(read_extract_lines(spark, data_dir), target)
+    files = files.select(F.col("file_name").alias("source_file"))
+    for kind in RAW_TABLES:
+        landed = extracts.read_landed(spark, target, kind).join(files, "source_file", "left_semi")
+        publish_table(landed, target, "raw", kind)
+    raw = {kind: scan_table(spark, target, "raw", kind) for kind in RAW_TABLES}
+    status = refresh.build_all(spark, raw, target, staging.stage_timesheets_dedup_parsed).statuses
+    if "rpt_project_economics" not in status or not status["rpt_project_economics"].published:
+        raise ContractViolation(f"the economics report was not published: {status}")
+    return refresh.stored(spark, target, "rpt_project_economics")
+
+
 def build_from_csv(spark: SparkSession, csv_dir: str) -> DataFrame:
     """Land ``projects.csv``, ``employees.csv`` and ``timesheets.csv`` and rebuild the warehouse from them."""
     target = warehouse_dir(spark, csv_dir)

@@ -27,6 +27,9 @@ from cleanmart.session import path_join
 from cleanmart.sources.tables import raw_schema
 
 
+DAY_HOURS = 24
+
+
 def read_timesheets_with_row_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw timesheets plus ``_file`` and ``_row``: the Parquet file and row index of each row."""
     df = spark.read.parquet(path_join(data_dir, "timesheets.parquet"))
@@ -93,17 +96,28 @@ def delivery_file_quality(raw_ts: DataFrame, stg_employees: DataFrame, stg_proje
 
 def conflicting_duplicates(raw_ts: DataFrame) -> DataFrame:
     """Natural keys delivered with more than one hours text (NULL counts), with the kept value."""
-    base = raw_ts.select(*NATURAL_KEY, "hours", "loaded_at", "source_file")
-    stats = base.groupBy(*GROUPING_KEY).agg(
-        F.count_distinct(F.struct("hours")).alias("variants"),
-        F.count(F.lit(1)).alias("rows"),
-    ).where(F.col("variants") > 1)
-    kept = timesheet_survivors(base, None).select(*NATURAL_KEY, F.col("hours").alias("kept_hours"))
-    cond = [stats[k].eqNullSafe(kept[k]) for k in NATURAL_KEY]
-    out = stats.join(kept, on=cond, how="inner")
-    return out.select(
-        *[stats[k] for k in NATURAL_KEY], F.col("variants").cast("bigint"), F.col("rows").cast("bigint"), "kept_hours"
+    by_hours = raw_ts.groupBy(*GROUPING_KEY, "hours").agg(F.count(F.lit(1)).alias("n"))
+    stats = by_hours.groupBy(*GROUPING_KEY).agg(
+        F.count(F.lit(1)).alias("variants"),
+        F.sum("n").alias("rows"),
+        F.min(F.struct(F.col("hours").isNull(), "hours")).alias("_first"),
+    )
+    return stats.where(F.col("variants") > 1).select(
+        *NATURAL_KEY, "variants", "rows", F.col("_first.hours").alias("kept_hours")
+    )
+
+
+def overbooked_employee_days(staged: DataFrame, stg_employees: DataFrame, stg_projects: DataFrame) -> DataFrame:
+    """Employees and days with more than 24 accepted hours over all projects.
+
+    ``staged`` holds one row per employee, project and day, however often or in whatever spelling the
+    day was delivered.
+    """
+    accepted = staged.join(stg_employees, "employee_id", "left_semi").join(stg_projects, "project_id", "left_semi")
+    days = accepted.groupBy("employee_id", "date").agg(
+        F.count(F.lit(1)).cast("int").alias("timesheets"), F.sum("hours").cast("decimal(12,2)").alias("total_hours")
     )
+    return days.where(F.col("total_hours") > DAY_HOURS)
 
 
 def surrogate_key_collisions(staged: DataFrame, accepted: DataFrame) -> DataFrame:

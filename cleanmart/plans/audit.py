@@ -7,6 +7,7 @@ cleaning them are independent.  Checks grade pass, warn or error; they never blo
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cleanmart.functions import format_sample, show_null
 from cleanmart.operators.checks import (
@@ -199,6 +200,29 @@ def validation_issues_report(results: DataFrame, offenders: dict[str, DataFrame]
     return validation_report(SOURCE_CHECKS, results, offenders, sample_size=sample_size)
 
 
+CHECKED_TABLES = {
+    "check_project_": "projects",
+    "check_employee_": "employees",
+    "check_timesheet_": "timesheets",
+    "check_fact_": "fct_timesheets",
+    "check_monthly_": "agg_hours_per_project_monthly",
+}
+"""Tables by the beginning of their checks' names."""
+
+
+def summarize_checks(results: DataFrame) -> DataFrame:
+    """Per checked table: how many checks passed, warned and failed, and the exit status that follows."""
+    table = F.lit(None).cast("string")
+    for prefix, name in CHECKED_TABLES.items():
+        table = F.when(F.startswith("check_name", F.lit(prefix)), name).otherwise(table)
+    counts = {"passed": "pass", "warned": "warn", "failed": "error"}
+    out = results.groupBy(table.alias("table_name")).agg(
+        F.count(F.lit(1)).cast("int").alias("checks"),
+        *[F.count_if(F.col("status") == status).cast("int").alias(c) for c, status in counts.items()],
+    )
+    return out.withColumn("exit_status", (F.col("failed") > 0).cast("int"))
+
+
 def run_single_check(spark: SparkSession, tables: dict[str, DataFrame], name: str, target: str) -> DataFrame:
     """Run one declared check, store its audit table and return the stored offenders."""
     chk = CHECKS_BY_NAME[name]

@@ -501,6 +501,109 @@ FROM kept WHERE rn = 1
 """
 )
 
+OVERBOOKED_EMPLOYEE_DAYS_SQL = (
+    "WITH staged AS (" + STAGE_TIMESHEETS_DEDUP_PARSED_SQL + """)
+SELECT employee_id, date, CAST(count(*) AS INTEGER) AS timesheets, CAST(sum(hours) AS DECIMAL(12,2)) AS total_hours
+FROM staged
+WHERE employee_id IN (SELECT employee_id FROM employees) AND project_id IN (SELECT project_id FROM projects)
+GROUP BY employee_id, date HAVING sum(hours) > 24
+"""
+)
+
+# Every change of a project or employee over load time.
+_HISTORY = """
+loads AS (
+    SELECT 'project' AS entity, project_id AS entity_id, project_name AS name,
+           CASE WHEN TRY_CAST(trim(budget) AS DECIMAL(12,2)) >= 0 THEN TRY_CAST(trim(budget) AS DECIMAL(12,2)) END AS budget,
+           CAST(NULL AS VARCHAR) AS role, loaded_at,
+           row_number() OVER (PARTITION BY project_id, loaded_at
+                              ORDER BY project_name ASC NULLS LAST, projects.budget ASC NULLS LAST) AS rn
+    FROM projects WHERE project_id IS NOT NULL
+    UNION ALL
+    SELECT 'employee', employee_id, name, NULL, role, loaded_at,
+           row_number() OVER (PARTITION BY employee_id, loaded_at ORDER BY name ASC NULLS LAST, role ASC NULLS LAST)
+    FROM employees WHERE employee_id IS NOT NULL
+),
+compared AS (
+    SELECT *, lag(loaded_at) OVER w IS NULL OR lag(name) OVER w IS DISTINCT FROM name
+              OR lag(budget) OVER w IS DISTINCT FROM budget OR lag(role) OVER w IS DISTINCT FROM role AS starts
+    FROM loads WHERE rn = 1 WINDOW w AS (PARTITION BY entity, entity_id ORDER BY loaded_at)
+),
+history AS (
+    SELECT entity, entity_id, name, budget, role, loaded_at AS valid_from,
+           lead(loaded_at) OVER (PARTITION BY entity, entity_id ORDER BY loaded_at) AS valid_to
+    FROM compared WHERE starts
+)
+"""
+DIMENSION_HISTORY_SQL = "WITH " + _HISTORY + " SELECT * FROM history"
+FACT_AS_OF_WORK_DATE_SQL = (
+    _WITH
+    + ","
+    + _HISTORY
+    + """, wanted AS (
+    SELECT 'project' AS entity, project_id AS entity_id, date FROM accepted
+    UNION SELECT 'employee', employee_id, date FROM accepted),
+placed AS (
+    SELECT w.date, h.*, timezone('UTC', h.valid_from) < CAST(w.date AS TIMESTAMP) + INTERVAL 1 DAY AS begun
+    FROM wanted w JOIN history h USING (entity, entity_id)),
+valid AS (
+    SELECT *, row_number() OVER (PARTITION BY entity, entity_id, date ORDER BY begun DESC,
+        CASE WHEN begun THEN -epoch_us(valid_from) ELSE epoch_us(valid_from) END) AS rn FROM placed)
+SELECT a.timesheet_id, a.employee_id, e.name AS employee_name, e.role AS employee_role, a.project_id,
+       p.name AS project_name, p.budget AS project_budget, a.date, a.hours
+FROM accepted a
+JOIN valid e ON e.entity = 'employee' AND e.entity_id = a.employee_id AND e.date = a.date AND e.rn = 1
+JOIN valid p ON p.entity = 'project' AND p.entity_id = a.project_id AND p.date = a.date AND p.rn = 1"""
+)
+
+
+def _folded(col: str) -> str:
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    return f"translate(trim({col}, ' ' || chr(9) || chr(10) || chr(13)), '{upper}', '{lower}')"
+
+
+RECOVER_MISTYPED_TIMESHEETS_SQL = (
+    _WITH
+    + f""", one_employee AS (
+    SELECT {_folded("employee_id")} AS k, min(employee_id) AS id FROM stg_employees GROUP BY 1 HAVING count(*) = 1),
+one_project AS (
+    SELECT {_folded("project_id")} AS k, min(project_id) AS id FROM stg_projects GROUP BY 1 HAVING count(*) = 1),
+repaired AS (
+    SELECT c.date AS raw_date, c.hours AS raw_hours, c.work_date, c.hours_value,
+           c.employee_id AS raw_employee_id, c.project_id AS raw_project_id,
+           CASE WHEN c.employee_id IN (SELECT employee_id FROM stg_employees) THEN c.employee_id ELSE e.id END AS employee_id,
+           CASE WHEN c.project_id IN (SELECT project_id FROM stg_projects) THEN c.project_id ELSE p.id END AS project_id
+    FROM classified c
+    LEFT JOIN one_employee e ON e.k = {_folded("c.employee_id")}
+    LEFT JOIN one_project p ON p.k = {_folded("c.project_id")}
+    WHERE c.rn = 1 AND c.outcome IN ('unknown_employee', 'unknown_project')),
+chosen AS (
+    SELECT *, row_number() OVER (PARTITION BY employee_id, project_id, work_date
+                                 ORDER BY raw_date, raw_hours, raw_employee_id, raw_project_id) AS place
+    FROM repaired WHERE employee_id IS NOT NULL AND project_id IS NOT NULL)
+SELECT md5(employee_id || '|' || project_id || '|' || CAST(work_date AS VARCHAR)) AS timesheet_id,
+       employee_id, project_id, work_date AS date, hours_value AS hours, raw_employee_id, raw_project_id
+FROM chosen c
+WHERE place = 1 AND NOT EXISTS (
+    SELECT 1 FROM accepted a
+    WHERE a.employee_id = c.employee_id AND a.project_id = c.project_id AND a.date = c.work_date)"""
+)
+
+AUDIT_WAREHOUSE_SQL = f"""
+SELECT CASE WHEN starts_with(check_name, 'check_project_') THEN 'projects'
+            WHEN starts_with(check_name, 'check_employee_') THEN 'employees'
+            WHEN starts_with(check_name, 'check_timesheet_') THEN 'timesheets'
+            WHEN starts_with(check_name, 'check_fact_') THEN 'fct_timesheets'
+            ELSE 'agg_hours_per_project_monthly' END AS table_name,
+       CAST(count(*) AS INTEGER) AS checks,
+       CAST(count(*) FILTER (WHERE status = 'pass') AS INTEGER) AS passed,
+       CAST(count(*) FILTER (WHERE status = 'warn') AS INTEGER) AS warned,
+       CAST(count(*) FILTER (WHERE status = 'error') AS INTEGER) AS failed,
+       CAST(bool_or(status = 'error') AS INTEGER) AS exit_status
+FROM (SELECT * FROM ({RUN_SOURCE_CHECKS_SQL}) UNION ALL SELECT * FROM ({RUN_MART_CHECKS_SQL}))
+GROUP BY 1
+"""
+
 # Query name -> statement, for every query whose result this module states.
 REFERENCE_SQL = {
     "stage_projects": STAGE_PROJECTS_SQL,
@@ -531,6 +634,11 @@ REFERENCE_SQL = {
     "orphan_key_summary": ORPHAN_KEY_SUMMARY_SQL,
     "dimension_conflicts": DIMENSION_CONFLICTS_SQL,
     "review_issue_aging": REVIEW_ISSUE_AGING_SQL,
+    "overbooked_employee_days": OVERBOOKED_EMPLOYEE_DAYS_SQL,
+    "dimension_history": DIMENSION_HISTORY_SQL,
+    "fact_as_of_work_date": FACT_AS_OF_WORK_DATE_SQL,
+    "recover_mistyped_timesheets": RECOVER_MISTYPED_TIMESHEETS_SQL,
+    "audit_warehouse": AUDIT_WAREHOUSE_SQL,
     "run_source_checks": RUN_SOURCE_CHECKS_SQL,
     "run_mart_checks": RUN_MART_CHECKS_SQL,
     **{name: sql for name, _, sql in SOURCE_CHECK_SQL + MART_CHECK_SQL},

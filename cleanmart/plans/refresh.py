@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import subprocess
 import sys
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,7 @@ from cleanmart.operators.contracts import (
 from cleanmart.plans import audit, marts, staging
 from cleanmart.plans.build import BUILT_TABLES, CONTRACTS, STAGING_TABLES, Models, stored_order
 from cleanmart.session import WAREHOUSE_CONF, path_join
+from cleanmart.sources.catalog import CATALOG, describe_table
 from cleanmart.sources.csvfiles import export_csv, export_single_csv
 from cleanmart.sources.store import publish_table, scan_table, table_exists
 
@@ -60,12 +62,17 @@ def stored(spark: SparkSession, target: str, name: str) -> DataFrame:
     return scan_table(spark, target, _layer(name), name)
 
 
-def build_all(spark: SparkSession, raw: dict[str, DataFrame], target: str) -> RefreshResult:
+def build_all(
+    spark: SparkSession,
+    raw: dict[str, DataFrame],
+    target: str,
+    stage_timesheets: Callable[[DataFrame], DataFrame] = staging.stage_timesheets,
+) -> RefreshResult:
     """Publish every model in dependency order; returns each contracted table's status."""
     res = RefreshResult(target)
     publish_table(staging.stage_projects(raw["projects"]), target, "staging", "stg_projects")
     publish_table(staging.stage_employees(raw["employees"]), target, "staging", "stg_employees")
-    publish_table(staging.stage_timesheets(raw["timesheets"]), target, "staging", "stg_timesheets")
+    publish_table(stage_timesheets(raw["timesheets"]), target, "staging", "stg_timesheets")
     stg = {n: stored(spark, target, n) for n in ("stg_projects", "stg_employees", "stg_timesheets")}
 
     def gate(name: str, df: DataFrame) -> bool:
@@ -152,6 +159,13 @@ def write_report(spark: SparkSession, report: DataFrame, target: str) -> DataFra
     return spark.createDataFrame([(REPORT_FILE, n)], "file_name string, rows_written bigint")
 
 
+def describe_warehouse(spark: SparkSession, raw: dict[str, DataFrame], target: str) -> DataFrame:
+    """Rebuild the warehouse and list every column of the tables built, with descriptions as stored."""
+    res = build_all(spark, raw, target)
+    built = STAGING_TABLES + [n for n, s in res.statuses.items() if s.published]
+    return spark.createDataFrame([row for n in built for row in describe_table(stored(spark, target, n), n)], CATALOG)
+
+
 def stored_names(spark: SparkSession, target: str, names: list[str] = BUILT_TABLES) -> list[str]:
     """The tables of ``names`` that are stored below ``target``."""
     return [n for n in names if table_exists(spark, target, _layer(n), n)]

@@ -170,10 +170,11 @@ def timesheet_dispositions(raw: DataFrame, stg_employees: DataFrame, stg_project
     """``outcome, rows`` for every raw timesheet row; lost dedup copies count as 'duplicate'."""
     surv = timesheet_survivors(raw.select(*NATURAL_KEY, "hours", "loaded_at", "source_file"))
     classified = classify_survivors(surv, stg_employees, stg_projects)
-    by_outcome = classified.groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))
-    dups = surv.agg(F.sum(F.col("copies") - 1).alias("rows")).select(F.lit("duplicate").alias("outcome"), "rows")
-    out = by_outcome.unionByName(dups).where(F.col("rows") > 0)
-    return out.select("outcome", F.col("rows").cast("bigint").alias("rows"))
+    kept = classified.groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"), F.sum(F.col("copies") - 1).alias("lost"))
+    # Each survivor also answers for the copies that lost to it.
+    both = F.array(F.struct("outcome", "rows"), F.struct(F.lit("duplicate").alias("outcome"), F.col("lost").alias("rows")))
+    out = kept.select(F.inline(both)).groupBy("outcome").agg(F.sum("rows").alias("rows"))
+    return out.where(F.col("rows") > 0)
 
 
 RAW_ROW_ID = ["_file", "_row"]

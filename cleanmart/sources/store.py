@@ -20,6 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cleanmart.session import path_join
+from cleanmart.sources.catalog import with_comments
 
 VERSION = "version-"
 MARKER = "_PUBLISHED"
@@ -65,7 +66,7 @@ def write_version(
     ``partition_by`` lays the version out in partition folders.
     """
     path = path_join(table_path(target, layer, name), f"{VERSION}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
-    writer = (df.orderBy(*order_by) if order_by else df).write
+    writer = with_comments(df.orderBy(*order_by) if order_by else df, name).write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

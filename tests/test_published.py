@@ -71,3 +71,22 @@ def test_build_from_extracts(spark, sf0001):
     target = os.path.join(warehouse_dir(spark, sf0001), "from_extracts")
     assert built["stg_timesheets"] == scan_table(spark, target, "staging", "stg_timesheets").count() > 0
     assert set(built) == set(refresh.BUILT_TABLES)
+
+
+def test_descriptions_are_stored_with_tables(spark, tmp_path):
+    folder = make_inputs(spark, str(tmp_path))
+    rows = jobs.describe_warehouse(spark, folder).collect()
+    assert {r.table_name for r in rows} == set(refresh.BUILT_TABLES)
+    assert all(r.table_description and r.column_description for r in rows)
+    budget = next(r for r in rows if (r.table_name, r.column_name) == ("dim_projects", "budget"))
+    assert (budget.position, budget.data_type, budget.null_rows) == (3, "decimal(12,2)", 3)
+    assert {r.null_rows for r in rows if r.table_name == "fct_timesheets" and r.column_name == "timesheet_id"} == {0}
+
+
+def test_warehouse_from_files_keeps_every_landed_project(spark, sf0001):
+    report = jobs.build_warehouse_from_files(spark, sf0001)
+    target = os.path.join(warehouse_dir(spark, sf0001), "from_files")
+    landed = scan_table(spark, target, "raw", "projects").where("project_id IS NOT NULL")
+    assert report.count() == landed.select("project_id").distinct().count() > 0
+    hours = scan_table(spark, target, "marts", "fct_timesheets").agg(F.sum("hours")).first()[0]
+    assert report.agg(F.sum("total_hours")).first()[0] == hours > 0
