@@ -1,130 +1,119 @@
 """Score documents by cross-entropy difference between a target and a background language model.
 
-Both models are word bigram models, smoothed alike towards their unigrams, over one vocabulary that is
-counted over all documents.  A document's score is how much better, per word, the background model
-predicts it: the lower, the more it resembles the target.
+Both models are word bigram models, smoothed alike, over all words and pairs of all documents.  A
+document's score is how much better, per word, the background model predicts it: the lower, the more
+it resembles the target.  Its own words are first taken out of the model that was trained on them;
+otherwise words that no other document has would tell only which model that was.
+
+The counts are a Spark table.  Tasks hold those of frequent words and pairs; the others are joined to
+the documents that have them.  What occurs once needs no entry: only its own document asks for it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cleanmart.llm.text import alphanumeric_words, mix, utf8, word_hashes
-
-WORD_SHARE = 1e-5
-"""A word is in the vocabulary if it makes up this share of all words; so at most 1 / WORD_SHARE are."""
+from cleanmart.llm.text import alphanumeric_words, utf8, window_hashes, word_hashes
+from cleanmart.session import checkpoint_root
 
-PAIR_SHARE = 1e-6
-"""The same for pairs of neighbouring words."""
+HELD_SHARE = 1e-6
+"""Tasks hold the counts of words and pairs that make up this share of all: 1 / HELD_SHARE of each at most."""
 
 PRIOR = 100.0
 """Weight of the unigram probability, in observed pairs."""
 
+COMMON = 0.1
+"""Part of a unigram probability that is the word's share of all documents, the same in both models."""
+
 COUNTS = "key long, target long, background long"
+ALL_WORDS = 0
+"""The key that counts all words."""
+
+
+def _keys(data: bytes) -> np.ndarray:
+    """64-bit keys of the text's words, then of its pairs of neighbouring words."""
+    words = word_hashes(alphanumeric_words(data))
+    return np.concatenate([words, window_hashes(words, 2)]).view(np.int64)
+
+
+def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        if len(batch):
+            keys = [_keys(t) for t in batch["text"]]
+            keys = [np.append(k, np.full((len(k) + 1) // 2, ALL_WORDS)) for k in keys]
+            flags = np.repeat(batch["is_target"].to_numpy(bool), [len(k) for k in keys])
+            unique, place = np.unique(np.concatenate(keys), return_inverse=True)
+            target = np.bincount(place[flags], minlength=len(unique))
+            rest = np.bincount(place[~flags], minlength=len(unique))
+            yield pd.DataFrame({"key": unique, "target": target, "background": rest})
 
 
 @dataclass
-class Counts:
-    """Target and background counts by 64-bit key, sorted by key."""
+class Held:
+    """Target and background counts by sorted key, and the words of each model."""
 
     keys: np.ndarray
     counts: np.ndarray
+    words: np.ndarray
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """Places of the keys, or the number of entries for those that are not there."""
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the keys are there, and the places of those."""
         if not len(self.keys):
-            return np.zeros(len(keys), np.int64)
+            return np.zeros(len(keys), bool), np.empty(0, np.int64)
         place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[place] == keys, place, len(self.keys))
-
-
-def _pairs(words: np.ndarray) -> np.ndarray:
-    return mix((words[:-1].astype(np.uint64) << np.uint64(32)) | words[1:].astype(np.uint64))
-
-
-def _summed(keys: list[np.ndarray], is_target: list[bool]) -> pd.DataFrame:
-    """Counts of the keys of some documents."""
-    flags = np.repeat(is_target, [len(k) for k in keys])
-    unique, place = np.unique(np.concatenate(keys), return_inverse=True)
-    target = np.bincount(place[flags], minlength=len(unique))
-    rest = np.bincount(place[~flags], minlength=len(unique))
-    return pd.DataFrame({"key": unique.view(np.int64), "target": target, "background": rest})
-
-
-def _frequent(counts: DataFrame, share: float) -> tuple[Counts, np.ndarray]:
-    """The keys that make up ``share`` of all counted, and the sum of all counts."""
-    counts = counts.groupBy("key").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
-    counts = counts.checkpoint()
-    totals = [x or 0 for x in counts.agg(F.sum("target"), F.sum("background")).first()]
-    found = counts.where(F.col("target") + F.col("background") >= share * sum(totals)).toPandas()
-    keys = found["key"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    return Counts(keys[order], found[["target", "background"]].to_numpy(np.float64)[order]), np.array(totals, np.float64)
-
-
-@dataclass
-class Models:
-    """Both models.  Words outside the vocabulary share the place after its last word."""
-
-    words: Counts
-    pairs: Counts
-    unigrams: np.ndarray
-    """Counts by place, those of all other words last."""
-
-    @cached_property
-    def word_chances(self) -> np.ndarray:
-        """Unigram probabilities by place."""
-        return (self.unigrams + 0.5) / (self.unigrams + 0.5).sum(axis=0)
-
-    @cached_property
-    def pair_counts(self) -> np.ndarray:
-        """Counts of the pairs by place, those of all other pairs (none) last."""
-        return np.vstack([self.pairs.counts, np.zeros(2)])
-
-    def losses(self, data: bytes) -> tuple[int, float | None, float | None]:
-        """Words, and their mean loss in nats under the target and under the background model."""
-        places = self.words.find(word_hashes(alphanumeric_words(data)))
-        if not len(places):
+        there = self.keys[place] == keys
+        return there, place[there]
+
+    def others(self, data: bytes) -> np.ndarray:
+        """The text's distinct keys that are not there."""
+        keys = np.unique(_keys(data))
+        return keys[~self.find(keys)[0]]
+
+    def losses(
+        self, data: bytes, is_target: bool, keys: np.ndarray, target: np.ndarray, background: np.ndarray
+    ) -> tuple[int, float | None, float | None]:
+        """Words, and their mean loss in nats under both models, given the counts of the text's other keys."""
+        unique, place, own = np.unique(_keys(data), return_inverse=True, return_counts=True)
+        n, side = (len(place) + 1) // 2, 0 if is_target else 1
+        if not n:
             return 0, None, None
-        chance = self.word_chances[places]
-        seen = self.pair_counts[self.pairs.find(_pairs(places))]
-        before = self.unigrams[places[:-1]]
-        chance[1:] = (seen + PRIOR * chance[1:]) / (before + PRIOR)
-        target, background = -np.log(chance).mean(axis=0)
-        return len(places), float(target), float(background)
-
-
-def train(docs: DataFrame) -> Models:
+        counts = np.zeros((len(unique), 2))
+        counts[:, side] = own
+        there, held = self.find(unique)
+        counts[there] = self.counts[held]
+        counts[np.searchsorted(unique, keys)] = np.column_stack([target, background])
+        common = counts.sum(axis=1, keepdims=True) / self.words.sum()
+        counts[:, side] -= own
+        sizes = self.words.copy()
+        sizes[side] -= n
+        alone = ((1 - COMMON) * counts / np.maximum(sizes, 1) + COMMON * common)[place[:n]]
+        seen, before = counts[place[n:]], counts[place[: n - 1]]
+        chance = np.vstack([alone[:1], (seen + PRIOR * alone[1:]) / (before + PRIOR)])
+        return n, *(-np.log(chance).mean(axis=0)).tolist()
+
+
+def count(rows: DataFrame) -> tuple[DataFrame, Held]:
     """Count the words and pairs of all texts, apart for rows whose ``is_target`` is true.
 
-    The driver gets only frequent words and pairs, whose number the shares bound.
+    Returns the table of those that occur more than once but are not frequent, and the frequent ones.
     """
-    texts = docs.select(utf8("text").alias("text"), "is_target")
-
-    def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                yield _summed([word_hashes(alphanumeric_words(t)) for t in batch["text"]], list(batch["is_target"]))
-
-    words, totals = _frequent(texts.mapInPandas(count_words, COUNTS), WORD_SHARE)
-    unigrams = np.vstack([words.counts, totals - words.counts.sum(axis=0)])
-    shared = docs.sparkSession.sparkContext.broadcast(words)
-
-    def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                places = [shared.value.find(word_hashes(alphanumeric_words(t))) for t in batch["text"]]
-                yield _summed([_pairs(p) for p in places], list(batch["is_target"]))
-
-    pairs, _ = _frequent(texts.mapInPandas(count_pairs, COUNTS), PAIR_SHARE)
-    return Models(words, pairs, unigrams)
+    checkpoint_root(rows.sparkSession)
+    counts = rows.select("text", "is_target").mapInPandas(_count, COUNTS).groupBy("key")
+    counts = counts.agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
+    total = F.col("target") + F.col("background")
+    counts = counts.where((total > 1) | (F.col("key") == ALL_WORDS)).checkpoint()
+    words = np.array(counts.where(F.col("key") == ALL_WORDS).drop("key").first() or (0, 0), np.float64)
+    counts = counts.where(F.col("key") != ALL_WORDS)
+    is_held = total >= HELD_SHARE * float(words.sum())
+    found = counts.where(is_held).toArrow().sort_by("key")
+    table = np.column_stack([found["target"].to_numpy(), found["background"].to_numpy()]).astype(np.float64)
+    return counts.where(~is_held), Held(found["key"].to_numpy(), table, words)
 
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -135,15 +124,27 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     has null losses and a null score.  Rows that share a ``doc_id`` are scored each.
     """
     good = labels.where("quality = 1").select("doc_id").distinct().withColumn("is_target", F.lit(True))
-    rows = docs.select("doc_id", "text").join(good, "doc_id", "left")
-    models = train(rows.withColumn("is_target", F.coalesce("is_target", F.lit(False))))
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    rows = docs.select("doc_id", utf8("text").alias("text")).join(good, "doc_id", "left")
+    rows = rows.withColumn("is_target", F.coalesce("is_target", F.lit(False)))
+    counts, held = count(rows)
+    shared = docs.sparkSession.sparkContext.broadcast(held)
 
-    @F.pandas_udf("n_words long, target_loss double, background_loss double")
-    def losses(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            rows = [shared.value.losses(t) for t in texts]
-            yield pd.DataFrame(rows, columns=["n_words", "target_loss", "background_loss"])
+    @F.pandas_udf("array<long>")
+    def others(texts: pd.Series) -> pd.Series:
+        return pd.Series([shared.value.others(t) for t in texts], dtype=object)
 
-    scored = docs.select("doc_id", losses(utf8("text")).alias("l")).select("doc_id", "l.*")
+    @F.pandas_udf("n_words long, target_loss double, background_loss double")
+    def losses(
+        texts: pd.Series, flags: pd.Series, keys: pd.Series, target: pd.Series, background: pd.Series
+    ) -> pd.DataFrame:
+        found = [shared.value.losses(*row) for row in zip(texts, flags, keys, target, background)]
+        return pd.DataFrame(found, columns=["n_words", "target_loss", "background_loss"])
+
+    # Rows that are equal in both ask for the same counts.
+    rows = rows.withColumn("row", F.xxhash64("doc_id", "text"))
+    asked = rows.select("row", F.explode(others("text")).alias("key")).join(counts, "key")
+    lists = [F.collect_list(name).alias(name) for name in ("key", "target", "background")]
+    joined = rows.join(asked.groupBy("row").agg(*lists), "row", "left")
+    given = [F.coalesce(name, F.array().cast("array<long>")) for name in ("key", "target", "background")]
+    scored = joined.select("doc_id", losses("text", "is_target", *given).alias("l")).select("doc_id", "l.*")
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from collections import Counter
+from math import log
 
 import numpy as np
 import pytest
@@ -130,6 +132,41 @@ def test_entropy_prefers_texts_like_the_target(spark, odd_docs):
     assert entropy.score_documents(odd_docs.limit(0), labels.limit(0)).count() == 0
 
 
+def plain_scores(docs: dict[int, str], good: set[int]) -> dict[int, float]:
+    """Scores from counts of all words and pairs, the text's own taken out of its model."""
+    texts = {d: text.split() for d, text in docs.items()}
+    tally = lambda words: Counter(words) + Counter(zip(words, words[1:]))
+    counts, sizes, scores = {True: Counter(), False: Counter()}, Counter(), {}
+    for d, words in texts.items():
+        counts[d in good].update(tally(words))
+        sizes[d in good] += len(words)
+    for d, words in texts.items():
+        loss, own = {}, tally(words)
+        for side in (True, False):
+            mine = side == (d in good)
+            left = {x: counts[side][x] - mine * n for x, n in own.items()}
+            size = max(sizes[side] - mine * len(words), 1)
+            alone = {x: 0.9 * left[x] / size + 0.1 * (counts[True][x] + counts[False][x]) / sizes.total() for x in own}
+            loss[side] = -log(alone[words[0]])
+            for a, b in zip(words, words[1:]):
+                loss[side] -= log((left[a, b] + 100 * alone[b]) / (left[a] + 100))
+        scores[d] = (loss[True] - loss[False]) / len(words)
+    return scores
+
+
+def test_rare_words_count_in_a_large_corpus(spark):
+    """Made-up texts of two rare subjects, one of them labelled good, among many of common words."""
+    random = np.random.default_rng(11)
+    docs = {i: " ".join(f"w{x}" for x in random.integers(0, 300, 40_000)) for i in range(28)}
+    docs |= {100 + i: " ".join(f"{'ab'[i % 2]}{x}" for x in random.permutation(40)) for i in range(12)}
+    good = {*range(0, 28, 2), 100, 102, 104, 106}
+    frame = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1) for i in good], "doc_id long, quality int")
+    found = {r["doc_id"]: r["score"] for r in entropy.score_documents(frame, labels).collect()}
+    assert max(found[108], found[110]) < 0 < min(found[i] for i in range(101, 112, 2))
+    assert found == pytest.approx(plain_scores(docs, good), abs=1e-9)
+
+
 def test_cascade_answers_exactly():
     keys = np.unique(np.random.default_rng(6).integers(0, 2**63, 20_000).astype(np.uint64))
     for share in (0, 1, 300, 19_000, len(keys)):
