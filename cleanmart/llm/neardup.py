@@ -1,7 +1,7 @@
 """Near-duplicate documents by b-bit MinHash over word shingles.
 
-Every distinct set of shingles gets 192 minimum hashes.  Bands of six of them bring similar sets
-together: two sets of similarity 0.85 share a band but for one pair in three million.  Each set is
+Every distinct set of shingles gets 190 minimum hashes.  Bands of five of them bring similar sets
+together: two sets of similarity 0.8 share a band but for one pair in three million.  Each set is
 tied to the least one in each of its bands, which gathers families without forming pairs.  Inside a
 family, kept low bits of the minima estimate similarities, corrected for chance matches; likely pairs
 that are not connected yet are compared on their full sets.
@@ -25,9 +25,9 @@ from cleanmart.session import checkpoint_root
 
 SHINGLE = 5
 SIMILARITY = 85
-"""Least similarity of a link, in hundredths."""
+"""Least similarity of a link, in hundredths, unless another is given.  The bands are made for 80 and more."""
 
-BANDS, ROWS = 32, 6
+BANDS, ROWS = 38, 5
 KEPT_BITS = 4
 BLOCK_DOCS = 500
 BLOCK_SHINGLES = 1_000_000
@@ -88,7 +88,7 @@ def _sign_batches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["n_shingles", "set_hash", "bands", "bits"])
 
 
-def _link_blocks(rows: pd.DataFrame) -> pd.DataFrame:
+def _link_blocks(rows: pd.DataFrame, similarity: int) -> pd.DataFrame:
     """Links that connect all similar sets of two blocks of a family: no more than there are sets."""
     rows = rows.sort_values(["block", "node"])
     nodes = rows["node"].to_numpy()
@@ -106,23 +106,23 @@ def _link_blocks(rows: pd.DataFrame) -> pd.DataFrame:
             i = root[i]
         return i
 
-    share = SIMILARITY / 100
+    share = similarity / 100
     margin = 5 * (share * (1 - share) / (BANDS * ROWS)) ** 0.5 * 1.1
     links = []
     for i in range(len(nodes) if alone else second):
         start = i + 1 if alone else second
         near = estimate(bits[i], bits[start:]) >= share - margin
-        near &= 100 * np.minimum(sizes[i], sizes[start:]) >= SIMILARITY * np.maximum(sizes[i], sizes[start:])
+        near &= 100 * np.minimum(sizes[i], sizes[start:]) >= similarity * np.maximum(sizes[i], sizes[start:])
         for j in (np.flatnonzero(near) + start).tolist():
             if find(i) != find(j):
                 common = len(sets[i] & sets[j])
-                if 100 * common >= SIMILARITY * (len(sets[i]) + len(sets[j]) - common):
+                if 100 * common >= similarity * (len(sets[i]) + len(sets[j]) - common):
                     root[find(j)] = find(i)
                     links.append((nodes[i], nodes[j]))
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
-def _family_links(families: DataFrame, texts: DataFrame) -> DataFrame:
+def _family_links(families: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
     """Links between the sets of each family, given their nodes and all texts."""
     sized = families.groupBy("family").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("s"))
     blocks = F.greatest(F.ceil(F.col("n") / BLOCK_DOCS), F.ceil(F.col("s") / BLOCK_SHINGLES))
@@ -133,15 +133,16 @@ def _family_links(families: DataFrame, texts: DataFrame) -> DataFrame:
     members = members.withColumns(
         {"first_block": F.least("block", "other"), "second_block": F.greatest("block", "other")}
     )
-    return members.groupBy("family", "first_block", "second_block").applyInPandas(_link_blocks, "a long, b long")
+    link = lambda rows: _link_blocks(rows, similarity)
+    return members.groupBy("family", "first_block", "second_block").applyInPandas(link, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """Group documents that are linked, directly or over others, by similar sets of 5-word shingles.
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the least ``doc_id`` of the group) and
     ``kept`` (whether the document is that one).  Two documents are linked if their sets' common part
-    is at least 0.85 of their union.
+    is at least ``similarity`` hundredths of their union.
 
     A null text, or one without words, has no shingles and is linked with nothing.  Rows that share a
     ``doc_id`` count as one document, but return a row each.  Rows without a ``doc_id`` are kept and
@@ -164,7 +165,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     families = components(ties.select(F.col("node").alias("a"), F.col("least").alias("b")))
     families = families.join(nodes.select("node", "text_hash", "n_shingles", "bits"), "node")
     families = families.withColumnRenamed("component", "family").checkpoint()
-    links = _family_links(families, texts.withColumnRenamed("doc_id", "node"))
+    links = _family_links(families, texts.withColumnRenamed("doc_id", "node"), similarity)
     groups = components(links.union(copies)).withColumnRenamed("node", "doc_id")
     found = signed.select("doc_id", "n_shingles").join(groups, "doc_id", "left")
     component = F.coalesce("component", "doc_id")
@@ -172,7 +173,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """One document of each group of near duplicates, and all that have none, unchanged."""
-    dropped = near_duplicates(docs.select("doc_id", "text")).where("NOT kept").select("doc_id").distinct()
+    dropped = near_duplicates(docs.select("doc_id", "text"), similarity).where("NOT kept").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)

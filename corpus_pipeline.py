@@ -35,8 +35,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return neardup.drop_near_duplicates(docs)
+    """Keep one document of each group that shares 80 % of its shingles."""
+    return neardup.drop_near_duplicates(docs, similarity=80)
 
 
 def decontaminate_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 
+import corpus_pipeline
 from cleanmart.llm import linedup, neardup
 from cleanmart.llm.graph import components
 
@@ -91,6 +92,17 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
     assert found == plain_groups(docs)
 
 
+def test_the_pipeline_drops_copies_from_four_fifths_up(spark):
+    """A text and its start: 96 shingles, of which the shorter holds 79, 78 (0.81) or 76 (0.79)."""
+    words = {i: [f"w{i}x{k}" for k in range(100)] for i in (1, 2, 3)}
+    docs = [(i, " ".join(w)) for i, w in words.items()]
+    docs += [(10 + i, " ".join(words[i][: n + 4])) for i, n in ((1, 79), (2, 78), (3, 76))]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, frame, "")
+    assert {r["doc_id"] for r in kept.collect()} == {1, 2, 3, 13}
+    assert neardup.drop_near_duplicates(frame).count() == 6
+
+
 def test_near_duplicates_on_odd_documents(spark, odd_docs):
     rows = neardup.near_duplicates(odd_docs).collect()
     assert len(rows) == odd_docs.count()
