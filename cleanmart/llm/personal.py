@@ -5,7 +5,7 @@ international phone numbers.  Phone numbers written without a country code canno
 numbers by a pattern alone.  For those, four labelers vote on each candidate: its grouping, a list of
 prefixes, the words before it, and its length.  Expectation-maximisation estimates from the votes how
 far each labeler is to be trusted, and so how likely each candidate is personal.  These estimates
-train a classifier of the candidates' own features, which decides.
+train a classifier, which decides by each candidate's form, how it begins and the words before it.
 
 Everything that touches rows is built-in Spark expressions; the driver gets counts of vote patterns.
 """
@@ -37,7 +37,7 @@ PERSONAL_WORDS = r"(?i)(phone|tel|mobile|cell|call|fax|contact|whatsapp)\W*$"
 OTHER_WORDS = r"(?i)(version|page|order|invoice|price|total|isbn|no|number|year|id)\W*$"
 
 LABELERS = ("grouping", "prefix", "context", "length")
-FEATURES = ("digits", "separators", "bracket")
+FEATURES = ("form", "prefix", "context")
 ROUNDS = 30
 
 
@@ -110,12 +110,12 @@ def _votes(candidate: Column) -> dict[str, Column]:
 
 
 def _features(candidate: Column) -> dict[str, Column]:
-    found = candidate["found"]
-    return {
-        "digits": F.length(_digits(found)),
-        "separators": F.least(F.length(found) - F.length(_digits(found)), F.lit(5)),
-        "bracket": found.contains("(").cast("int"),
-    }
+    """What the classifier sees.  Traits of the form depend on each other, so they make up one number."""
+    found, votes = candidate["found"], _votes(candidate)
+    digits = F.length(_digits(found))
+    separators = F.least(F.length(found) - digits, F.lit(5))
+    form = digits * 100 + separators * 10 + found.contains("(").cast("int") * 3 + votes["grouping"] + 1
+    return {"form": form, "prefix": votes["prefix"], "context": votes["context"]}
 
 
 def estimate_reliability(votes: dict[tuple[int, ...], int]) -> dict[tuple[int, ...], float]:

@@ -77,6 +77,18 @@ def test_local_phone_numbers_are_learnt(spark):
     assert found[260] == "local_phone:6:20" and found[3].startswith("local_phone") and found[100] == ""
 
 
+@pytest.mark.parametrize("orders, phones", [(2_000, 40), (40, 2_000)], ids=["many orders", "many phones"])
+def test_numbers_of_equal_form_are_told_apart(spark, orders, phones):
+    """Made-up phone and order numbers, all of ten bare digits, beside grouped numbers."""
+    rows = ["Tel 0612345678", "order 4512345678"]
+    rows += [f"order {4_500_000_000 + 7 * i} shipped" for i in range(orders)]
+    rows += [f"Tel 06{10_000_000 + 7 * i} at work" for i in range(phones)]
+    rows += [f"call ({200 + i}) 555-01{i:02d} now" for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r["doc_id"]: r["spans"] for r in personal.find_personal_data(docs).collect()}
+    assert (found[0], found[1]) == ("local_phone:4:14", "")
+
+
 def plain_contamination(text: str | None, items: list[tuple]) -> tuple[int, int, list[str]]:
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     words, hit, ids = split(text), set(), set()
