@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cleanmart.llm.text import MEMO_ENTRIES, utf8
+from cleanmart.llm.text import Memo, utf8
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """Pre-tokens of the byte-level vocabularies."""
@@ -105,7 +105,7 @@ def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class BytePairs(dict):
+class BytePairs(Memo):
     """Encoder and decoder of one vocabulary; remembers the ids of pieces it has met."""
 
     def __init__(self, content: bytes, pattern: str = SPLIT):
@@ -125,16 +125,13 @@ class BytePairs(dict):
 
     def __missing__(self, piece: bytes) -> bytes:
         """Ids of a piece that follows a space."""
-        if len(self) >= MEMO_ENTRIES:
-            self.clear()
         if piece.isalpha():  # ASCII letters after a space are one pre-token
             ids = self._word(b" " + piece)
         elif piece[-1:] in (b".", b",") and piece[-2:-1].isalpha():  # as is a stop between a letter and a space
             ids = self[piece[:-1]] + self._word(piece[-1:])
         else:
             ids = self._piece(b" " + piece)
-        self[piece] = ids
-        return ids
+        return self.remember(piece, ids, len(ids))
 
     def encode(self, data: bytes) -> np.ndarray:
         first, *pieces = _CUT.split(data)
@@ -144,24 +141,13 @@ class BytePairs(dict):
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
-_codecs: dict[bytes, BytePairs] = {}
-
-
-def _codec(content: bytes) -> BytePairs:
-    """One for each worker process, kept over tasks."""
-    if content not in _codecs:
-        _codecs.clear()
-        _codecs[content] = BytePairs(content)
-    return _codecs[content]
-
-
 def encode_column(docs: DataFrame, text: Column | str, rank_file: bytes) -> Column:
     """The text's ids as ``array<int>``; a null or empty text has none."""
     shared = docs.sparkSession.sparkContext.broadcast(rank_file)
 
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = _codec(shared.value)
+        codec = BytePairs(shared.value)
         for texts in batches:
             yield pd.Series([codec.encode(data).astype(np.int32) for data in texts], dtype=object)
 
@@ -174,7 +160,7 @@ def decode_column(docs: DataFrame, ids: Column | str, rank_file: bytes) -> Colum
 
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = _codec(shared.value)
+        codec = BytePairs(shared.value)
         for rows in batches:
             yield pd.Series([codec.decode(ids) for ids in rows], dtype=object)
 
@@ -191,7 +177,7 @@ def round_trip(docs: DataFrame, rank_file: bytes) -> DataFrame:
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        codec = _codec(shared.value)
+        codec = BytePairs(shared.value)
         names = {i: str(i) for i in codec.tokens}
         for texts in batches:
             rows = []

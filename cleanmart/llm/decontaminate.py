@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cleanmart.llm.text import alphanumeric_words, utf8, window_hashes, word_hashes
+from cleanmart.llm.text import alphanumeric_words, forgetting, utf8, window_hashes, word_hashes
 
 WINDOW = 10
 """Consecutive words that make a hit.  A shorter item counts as one window of its own length."""
@@ -61,6 +61,7 @@ def _scan(docs: DataFrame, passages: Passages) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(passages)
 
     @F.pandas_udf(FOUND)
+    @forgetting
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             rows = [shared.value.find(data) for data in texts]

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cleanmart.llm.text import alphanumeric_words, utf8, window_hashes, word_hashes
+from cleanmart.llm.text import alphanumeric_words, forgetting, utf8, window_hashes, word_hashes
 from cleanmart.session import checkpoint_root
 
 HELD_SHARE = 1e-6
@@ -42,6 +42,7 @@ def _keys(data: bytes) -> np.ndarray:
     return np.concatenate([words, window_hashes(words, 2)]).view(np.int64)
 
 
+@forgetting
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         if len(batch):

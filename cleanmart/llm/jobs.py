@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cleanmart.llm import (
     bytepairs,
+    collocations,
     decontaminate,
     entropy,
     language,
@@ -98,3 +99,8 @@ def judge_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are near copies of one another, and which of each group is kept?"""
     return neardup.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which words belong together in each language?"""
+    return collocations.mine_collocations(read_table(spark, data_dir, "documents"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cleanmart.llm.graph import components
-from cleanmart.llm.text import mix, plain_words, utf8, window_hashes, word_hashes
+from cleanmart.llm.text import forgetting, mix, plain_words, utf8, window_hashes, word_hashes
 from cleanmart.session import checkpoint_root
 
 SHINGLE = 5
@@ -82,6 +82,7 @@ def _sign(data: bytes) -> tuple[int, bytes, list[int], bytes]:
     return len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), keys.view(np.int64), kept_bits(least).tobytes()
 
 
+@forgetting
 def _sign_batches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     for texts in batches:
         rows = [_sign(data) for data in texts]

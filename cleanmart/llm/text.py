@@ -6,6 +6,9 @@ is what the operators' word rules ask for, and skips decoding.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,8 +16,11 @@ from pyspark.sql import functions as F
 
 from cleanmart.session import path_join
 
-MEMO_ENTRIES = 1_000_000
-"""Entries a worker remembers per memo; a full memo starts anew, so memory stays bounded."""
+MEMO_BYTES = 32 << 20
+"""Memory that the entries of one memo may take; a full memo starts anew."""
+
+ENTRY_BYTES = 180
+"""What a short key and value take in a memo, apart from their own length."""
 
 _WORD_BYTES = bytes(
     ord(chr(b).lower()) if b < 0x80 and chr(b).isalnum() else b if b >= 0x80 else 0x20 for b in range(256)
@@ -40,17 +46,45 @@ def plain_words(data: bytes) -> list[bytes]:
     return data.lower().split()
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= MEMO_ENTRIES:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
+class Memo(dict):
+    """Remembers the values of byte keys in bounded memory.  Subclasses compute missing ones."""
+
+    held = 0
+
+    def remember(self, key: bytes, value, size: int = 0):
+        """Keep ``value``, which takes ``size`` bytes; returns it."""
+        self.held += len(key) + size + ENTRY_BYTES
+        if self.held > MEMO_BYTES:
+            self.forget()
+        self[key] = value
         return value
 
+    def forget(self) -> None:
+        self.clear()
+        self.held = 0
+
+
+class _WordHashes(Memo):
+    def __missing__(self, word: bytes) -> int:
+        return self.remember(word, xxhash.xxh3_64_intdigest(word))
+
 
 _hashes = _WordHashes()
 
 
+def forgetting(function: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Free the memory of ``word_hashes`` when a task's batches end: Spark keeps workers for later tasks."""
+
+    @functools.wraps(function)
+    def run(batches):
+        try:
+            yield from function(batches)
+        finally:
+            _hashes.forget()
+
+    return run
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """A 64-bit hash of each word; the same on every machine."""
     return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))

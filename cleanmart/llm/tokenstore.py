@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cleanmart.llm.ordered import in_order
-from cleanmart.llm.text import MEMO_ENTRIES, utf8
+from cleanmart.llm.text import ENTRY_BYTES, MEMO_BYTES, Memo, utf8
 
 SEGMENT_IDS = 1_000_000
 """A segment ends with the document that reaches so many ids."""
@@ -81,7 +81,7 @@ class DirectCodes:
         return value
 
 
-class WordEncoder(dict):
+class WordEncoder(Memo):
     """Ids of white-space separated pieces, as packed 32-bit integers; known pieces are remembered.
 
     For byte-level vocabularies whose tokenizer lower-cases, drops white space, and joins neither across
@@ -103,33 +103,27 @@ class WordEncoder(dict):
         stopped = {p for p in pieces if p[-1:] in self.stops and p[-2:-1].isalpha()}
         words = [w for w in pieces - stopped | {p[:-1] for p in stopped} if w not in self]
         others = [w for w in words if not w.isalpha()]
-        self.update(zip(others, self._whole(others)))
+        for word, ids in zip(others, self._whole(others)):
+            self._keep(word, ids)
         for word in filter(bytes.isalpha, words):  # ASCII letters reach the model as they are
-            self[word] = array("I", [t.id for t in self.tokenize(word.decode())]).tobytes()
-        self.update((p, self[p[:-1]] + self.stops[p[-1:]]) for p in stopped)
+            self._keep(word, array("I", [t.id for t in self.tokenize(word.decode())]).tobytes())
+        for piece in stopped:
+            self._keep(piece, self[piece[:-1]] + self.stops[piece[-1:]])
+
+    def _keep(self, piece: bytes, ids: bytes) -> None:
+        self[piece] = ids
+        self.held += len(piece) + len(ids) + ENTRY_BYTES
 
     def encode(self, data: bytes) -> bytes:
         pieces = data.lower().split()
         if new := {p for p in set(pieces) if p not in self}:
-            if len(self) > MEMO_ENTRIES:
-                self.clear()
+            if self.held > MEMO_BYTES:
+                self.forget()
                 new = set(pieces)
             self._learn(new)
         return b"".join(map(self.__getitem__, pieces))
 
 
-_encoders: dict[str, WordEncoder] = {}
-
-
-def _encoder(vocabulary: str) -> WordEncoder:
-    """One for each worker process, kept over tasks."""
-    if vocabulary not in _encoders:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
-        _encoders.clear()
-        _encoders[vocabulary] = WordEncoder(vocabulary)
-    return _encoders[vocabulary]
-
-
 def _segment(part: int, number: int, first: int, docs: list[tuple[int | None, bytes]]) -> pd.DataFrame:
     ids = np.frombuffer(b"".join(b for _, b in docs), np.uint32)
     codes = DirectCodes.of(ids)
@@ -152,7 +146,8 @@ def write_store(docs: DataFrame, path: str, vocabulary: str, end_id: int) -> Non
     end = array("I", [end_id]).tobytes()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part = _encoder(shared.value), TaskContext.get().partitionId()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
+        encoder, part = WordEncoder(shared.value), TaskContext.get().partitionId()
         held: list[tuple[int | None, bytes]] = []
         number = first = size = 0
         for batch in batches:
