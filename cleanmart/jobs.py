@@ -18,6 +18,7 @@ from cleanmart.sources.store import publish_table, scan_table
 from cleanmart.sources import extracts
 from cleanmart.sources.csvfiles import land_raw
 from cleanmart.sources.tables import RAW_TABLES, read_extract_lines, read_raw, read_raw_tables
+from cleanmart.streaming import deliveries, ingest
 
 
 class ContractViolation(RuntimeError):
@@ -435,3 +436,43 @@ def incremental_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge pending deliveries and return the monthly project rollup kept alongside the fact."""
     state, m = _merge_all(spark, data_dir)
     return incremental.incremental_rollup(spark, state, m.dim_projects)
+
+
+# streams of deliveries --------------------------------------------------------------------------------
+
+
+def _run_stream(spark: SparkSession, data_dir: str) -> str:
+    """Announce the deliveries that are new in the raw tables and process them; returns the stream's folder."""
+    raw = read_raw_tables(spark, data_dir) | {"timesheets": analysis.read_timesheets_with_row_id(spark, data_dir)}
+    folder, target = (state_dir(spark, data_dir, name) for name in ("announcements", "deliveries"))
+    for kind in ingest.KINDS:
+        deliveries.announce(spark, kind, raw[kind], folder)
+    ingest.run_stream(raw, folder, target).awaitTermination()
+    return target
+
+
+def stream_timesheet_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged timesheets, deduplicated over all deliveries in the order they came."""
+    return ingest.staged_timesheets(spark, _run_stream(spark, data_dir))
+
+
+def stream_timesheet_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timesheet rows that the stream rejected, with the reason."""
+    return ingest.quarantined_timesheets(spark, _run_stream(spark, data_dir))
+
+
+def stream_accept_timesheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged timesheets from when their project and employee have been delivered too."""
+    return ingest.accepted_timesheets(spark, _run_stream(spark, data_dir))
+
+
+def stream_hours_per_project(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.project_totals(spark, _run_stream(spark, data_dir), _models(spark, data_dir).dim_projects)
+
+
+def stream_monthly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.monthly_totals(spark, _run_stream(spark, data_dir), _models(spark, data_dir).dim_projects)
+
+
+def stream_check_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.check_counts(spark, _run_stream(spark, data_dir))

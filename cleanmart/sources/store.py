@@ -103,3 +103,25 @@ def scan_table(spark: SparkSession, target: str, layer: str, name: str) -> DataF
     if version is None:
         raise FileNotFoundError(f"no committed version of {table_path(target, layer, name)}")
     return spark.read.parquet(version)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, p = _file_system(spark, path)
+    fs.mkdirs(p)
+
+
+def write_once(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write ``df`` to the folder ``path`` unless that exists; it appears there only when complete.
+
+    The files are written beside it first and then moved.  A run that stops before leaves them there, where
+    no reader looks.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        return
+    new = path_join(path.rpartition("/")[0], f"_new-{uuid.uuid4().hex}")
+    writer = df.write.partitionBy(partition_by) if partition_by else df.write
+    writer.parquet(new)
+    fs, source = _file_system(spark, new)
+    if not fs.rename(source, _file_system(spark, path)[1]):
+        raise OSError(f"could not move {new} to {path}")

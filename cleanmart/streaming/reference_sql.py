@@ -10,7 +10,7 @@ _STREAM = (
     + """,
 ranked AS (
     SELECT *, row_number() OVER (PARTITION BY employee_id, project_id, date
-                                 ORDER BY loaded_at ASC, hours ASC NULLS LAST, source_file ASC) AS rn
+                                 ORDER BY loaded_at ASC, source_file ASC, hours ASC NULLS LAST) AS rn
     FROM timesheets
 ),
 typed AS (
@@ -68,3 +68,12 @@ names AS (
 SELECT n.check_name, CAST(count(f.check_name) AS BIGINT) AS failures, max(f.loaded_at) AS last_loaded
 FROM names n LEFT JOIN flags f USING (check_name) GROUP BY n.check_name
 """
+
+STREAM_ACCEPT_TIMESHEETS_SQL = (
+    _STREAM
+    + """ SELECT s.timesheet_id, s.employee_id, s.project_id, s.date, s.hours, s.loaded_at,
+        greatest(s.loaded_at, e.first_loaded, p.first_loaded) AS accepted_at
+    FROM staged s
+    JOIN (SELECT employee_id, min(loaded_at) AS first_loaded FROM employees GROUP BY employee_id) e USING (employee_id)
+    JOIN (SELECT project_id, min(loaded_at) AS first_loaded FROM projects GROUP BY project_id) p USING (project_id)"""
+)
