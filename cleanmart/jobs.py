@@ -10,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanmart.operators.contracts import publish_contracted
-from cleanmart.plans import analysis, audit, history, incremental, marts, recovery, refresh, staging
-from cleanmart.plans.build import CONTRACTS, Models, stored_order
-from cleanmart.session import path_join, state_dir, warehouse_dir, warehouse_root
+from cleanmart.plans import analysis, audit, history, incremental, lineage, marts, recovery, refresh, staging
+from cleanmart.plans.build import Models
+from cleanmart.session import path_join, run_together, state_dir, warehouse_dir, warehouse_root
 from cleanmart.sources.store import publish_table, scan_table
 from cleanmart.sources import extracts
 from cleanmart.sources.csvfiles import land_raw
@@ -25,37 +24,36 @@ class ContractViolation(RuntimeError):
     """A contracted table failed its schema, key or not-null rules and was not published."""
 
 
-def _models(spark: SparkSession, data_dir: str) -> Models:
-    return Models.from_dir(spark, data_dir)
+def _fingerprints(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    return lineage.raw_file_fingerprints(spark, data_dir)
 
 
-def _publish(spark: SparkSession, data_dir: str, name: str, df: DataFrame, fail: bool = False) -> DataFrame:
-    """Publish a contracted model if its contract holds; returns the rows as written."""
+def _models(spark: SparkSession, data_dir: str) -> Models:
+    """All models; those whose stored tables are up to date with the raw files are read from there."""
     target = warehouse_dir(spark, data_dir)
-    contract = CONTRACTS[name]
-    status = publish_contracted(df, target, contract, order_by=stored_order(name))
-    if fail and not status.published:
-        raise ContractViolation(f"{name} not published: {status}")
-    return spark.read.parquet(status.path) if status.path else df
-
+    return refresh.current_models(spark, read_raw_tables(spark, data_dir), target, lambda: _fingerprints(spark, data_dir))
 
-def _over_written_fact(spark: SparkSession, data_dir: str) -> tuple[Models, bool]:
-    """The models over a fact that is written once, and whether its contract let it be published.
 
-    Reports then start from files of even size, wherever the joins before put a project's rows.
-    """
-    m = _models(spark, data_dir)
-    status = publish_contracted(m.fct_timesheets, warehouse_dir(spark, data_dir), CONTRACTS["fct_timesheets"])
-    return m.over_fact(spark.read.parquet(status.path)), status.published
+def _build(spark: SparkSession, data_dir: str, names: set[str] | None = None) -> refresh.RefreshResult:
+    """Bring stored tables up to date with the raw files; those that are stay as they are."""
+    target, raw = warehouse_dir(spark, data_dir), read_raw_tables(spark, data_dir)
+    return refresh.build_all(
+        spark, raw, target, fingerprints=_fingerprints(spark, data_dir), only_changed=True, names=names
+    )
 
 
-def _publish_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Build the fact, then a report on it.
+def _publish(spark: SparkSession, data_dir: str, name: str, fail: bool = False) -> DataFrame:
+    """Bring one stored table up to date and read it.
 
-    While the fact breaks its key, a report would count some days twice; it is returned, not published.
+    A table that breaks its contract, or is built from one that does, is not published.  Its rows are returned
+    all the same, unless that should ``fail``.
     """
-    m, sound = _over_written_fact(spark, data_dir)
-    return _publish(spark, data_dir, name, m.table(name)) if sound else m.table(name)
+    built = _build(spark, data_dir, {name})
+    if name in built.available:
+        return refresh.stored(spark, built.target, name)
+    if fail:
+        raise ContractViolation(f"{name} not published: {built.statuses.get(name, 'it or a table it reads breaks its contract')}")
+    return _models(spark, data_dir).table(name)
 
 
 # staging ---------------------------------------------------------------------------------------
@@ -81,35 +79,35 @@ def stage_timesheets_dedup_parsed(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def accept_timesheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _publish(spark, data_dir, "int_timesheets_validated", _models(spark, data_dir).int_timesheets_validated)
+    return _publish(spark, data_dir, "int_timesheets_validated")
 
 
 def build_dim_projects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _publish(spark, data_dir, "dim_projects", _models(spark, data_dir).dim_projects)
+    return _publish(spark, data_dir, "dim_projects")
 
 
 def build_dim_employees(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _publish(spark, data_dir, "dim_employees", _models(spark, data_dir).dim_employees)
+    return _publish(spark, data_dir, "dim_employees")
 
 
 def build_fact_timesheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the fact; raises ``ContractViolation`` (publishing nothing) if its key breaks."""
-    return _publish(spark, data_dir, "fct_timesheets", _models(spark, data_dir).fct_timesheets, fail=True)
+    return _publish(spark, data_dir, "fct_timesheets", fail=True)
 
 
 # reports ---------------------------------------------------------------------------------------
 
 
 def hours_per_project(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _publish_report(spark, data_dir, "agg_hours_per_project")
+    return _publish(spark, data_dir, "agg_hours_per_project")
 
 
 def hours_per_project_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _publish_report(spark, data_dir, "agg_hours_per_project_monthly")
+    return _publish(spark, data_dir, "agg_hours_per_project_monthly")
 
 
 def project_economics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _publish_report(spark, data_dir, "rpt_project_economics")
+    return _publish(spark, data_dir, "rpt_project_economics")
 
 
 def hours_per_employee(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,15 +123,16 @@ def hours_per_role_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_burn_down(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.project_burn_down(hours_per_project_monthly(spark, data_dir), _models(spark, data_dir).dim_projects)
+    m = _models(spark, data_dir)
+    return marts.project_burn_down(m.agg_hours_per_project_monthly, m.dim_projects)
 
 
 def rank_projects_by_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.rank_projects_by_hours(hours_per_project(spark, data_dir))
+    return marts.rank_projects_by_hours(_models(spark, data_dir).agg_hours_per_project)
 
 
 def idle_projects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.idle_projects(project_economics(spark, data_dir))
+    return marts.idle_projects(_models(spark, data_dir).rpt_project_economics)
 
 
 # checks ----------------------------------------------------------------------------------------
@@ -150,11 +149,16 @@ def _source_check(name: str):
 
 
 def _published_marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The stored tables that mart checks read; a warehouse that lacks one is built first."""
-    target = warehouse_dir(spark, data_dir)
-    if refresh.stored_names(spark, target, refresh.CHECKED_MARTS) != refresh.CHECKED_MARTS:
-        refresh.build_all(spark, read_raw_tables(spark, data_dir), target)
-    return refresh.stored_marts(spark, target)
+    """The published tables that mart checks read; a warehouse that lacks one is built first.
+
+    A table that its contract keeps from being published is checked as built from the present raw tables.
+    """
+    target, names = warehouse_dir(spark, data_dir), refresh.CHECKED_MARTS
+    if refresh.stored_names(spark, target, names) != names:
+        _build(spark, data_dir)
+    there = refresh.stored_names(spark, target, names)
+    models = _models(spark, data_dir) if there != names else None
+    return {n: refresh.stored(spark, target, n) if n in there else models.table(n) for n in names}
 
 
 def _mart_check(name: str):
@@ -298,11 +302,11 @@ def review_issue_aging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_employees_per_project(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.approx_distinct_employees_per_project(_over_written_fact(spark, data_dir)[0].fct_timesheets)
+    return analysis.approx_distinct_employees_per_project(_models(spark, data_dir).fct_timesheets)
 
 
 def approx_hours_percentiles_per_project(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.approx_hours_percentiles_per_project(_over_written_fact(spark, data_dir)[0].fct_timesheets)
+    return analysis.approx_hours_percentiles_per_project(_models(spark, data_dir).fct_timesheets)
 
 
 def approx_raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,7 +319,8 @@ def approx_raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every table, run all checks, write the report and exports; row count per table."""
-    return refresh.refresh_warehouse(spark, read_raw_tables(spark, data_dir), warehouse_dir(spark, data_dir))
+    raw, target = read_raw_tables(spark, data_dir), warehouse_dir(spark, data_dir)
+    return refresh.refresh_warehouse(spark, raw, target, _fingerprints(spark, data_dir))
 
 
 def describe_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,8 +330,10 @@ def describe_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_mart_csvs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact and its reports and export them; fails if the fact breaks its contract."""
-    m = _models(spark, data_dir).over_fact(build_fact_timesheets(spark, data_dir))
-    tables = {n: m.table(n) for n in refresh.EXPORTS}
+    built = _build(spark, data_dir, set(refresh.EXPORTS))
+    if missing := set(refresh.EXPORTS) - set(built.available):
+        raise ContractViolation(f"not published: {sorted(missing)}")
+    tables = {n: refresh.stored(spark, built.target, n) for n in refresh.EXPORTS}
     return refresh.export_marts(spark, tables, warehouse_dir(spark, data_dir))
 
 
@@ -338,33 +345,33 @@ def export_validation_report_csv(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def publish_contracted_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return refresh.publish_contracted_marts(spark, _models(spark, data_dir), warehouse_dir(spark, data_dir))
+    models, target = Models.from_dir(spark, data_dir), warehouse_dir(spark, data_dir)
+    return refresh.publish_contracted_marts(spark, models, target, _fingerprints(spark, data_dir))
 
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return refresh.primary_key_violations(_over_written_fact(spark, data_dir)[0])
+    return refresh.primary_key_violations(_models(spark, data_dir))
 
 
 def declared_check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    return refresh.declared_check_constraints(_over_written_fact(spark, data_dir)[0])
+    return refresh.declared_check_constraints(_models(spark, data_dir))
 
 
 def declared_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return refresh.declared_foreign_keys(_over_written_fact(spark, data_dir)[0])
+    return refresh.declared_foreign_keys(_models(spark, data_dir))
 
 
 def reconcile_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return refresh.reconcile_marts(spark, _over_written_fact(spark, data_dir)[0])
+    return refresh.reconcile_marts(spark, _models(spark, data_dir))
 
 
 def rerun_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh here, keep a copy, refresh again in a new application, compare the stored tables."""
+    """Refresh here, refresh again in a new application, and compare the tables that the two stored."""
     target = warehouse_dir(spark, data_dir)
-    refresh.refresh_warehouse(spark, read_raw_tables(spark, data_dir), target)
-    snapshot = path_join(target, "_rerun", "first_run")
-    refresh.snapshot_tables(spark, target, snapshot)
+    refresh_warehouse(spark, data_dir)
+    first = refresh.stored_versions(spark, target)
     refresh.refresh_in_new_application(spark, data_dir, warehouse_root(spark))
-    return refresh.multiset_diff(spark, snapshot, target)
+    return refresh.multiset_diff(spark, first, refresh.stored_versions(spark, target))
 
 
 # landing delivered CSV files ------------------------------------------------------------------------
@@ -399,9 +406,9 @@ def build_warehouse_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
         landed = extracts.read_landed(spark, target, kind).join(files, "source_file", "left_semi")
         publish_table(landed, target, "raw", kind)
     raw = {kind: scan_table(spark, target, "raw", kind) for kind in RAW_TABLES}
-    status = refresh.build_all(spark, raw, target, staging.stage_timesheets_dedup_parsed).statuses
-    if "rpt_project_economics" not in status or not status["rpt_project_economics"].published:
-        raise ContractViolation(f"the economics report was not published: {status}")
+    built = refresh.build_all(spark, raw, target, staging.stage_timesheets_dedup_parsed)
+    if "rpt_project_economics" not in built.available:
+        raise ContractViolation(f"the economics report was not published: {built.statuses}")
     return refresh.stored(spark, target, "rpt_project_economics")
 
 
@@ -445,8 +452,7 @@ def _run_stream(spark: SparkSession, data_dir: str) -> str:
     """Announce the deliveries that are new in the raw tables and process them; returns the stream's folder."""
     raw = read_raw_tables(spark, data_dir) | {"timesheets": analysis.read_timesheets_with_row_id(spark, data_dir)}
     folder, target = (state_dir(spark, data_dir, name) for name in ("announcements", "deliveries"))
-    for kind in ingest.KINDS:
-        deliveries.announce(spark, kind, raw[kind], folder)
+    run_together([lambda kind=kind: deliveries.announce(spark, kind, raw[kind], folder) for kind in ingest.KINDS])
     ingest.run_stream(raw, folder, target).awaitTermination()
     return target
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cleanmart.operators.checks import find_orphans
-from cleanmart.sources.store import commit_version, write_version
+from cleanmart.sources.store import commit_version, reject_version, write_version
 
 
 @dataclass(frozen=True)
@@ -107,7 +107,7 @@ def contract_status(df: DataFrame, contract: Contract) -> ContractStatus:
 
 
 def publish_contracted(
-    df: DataFrame, target: str, contract: Contract, order_by: list | None = None
+    df: DataFrame, target: str, contract: Contract, order_by: list | None = None, signature: str = ""
 ) -> ContractStatus:
     """Write ``df`` as a version of ``contract.table``, in force only if its contract holds.
 
@@ -121,5 +121,7 @@ def publish_contracted(
     path = write_version(df, target, contract.layer, contract.table, order_by)
     status = replace(contract_status(spark.read.parquet(path), contract), path=path)
     if status.published:
-        commit_version(spark, path)
+        commit_version(spark, path, signature)
+    else:
+        reject_version(spark, path, signature)
     return status

@@ -176,9 +176,3 @@ class Models:
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
-
-    def over_fact(self, fact: DataFrame) -> Models:
-        """The same models with reports that read ``fact`` instead of deriving it again."""
-        out = Models(self.raw)
-        out.fct_timesheets = fact
-        return out

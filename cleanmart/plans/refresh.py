@@ -29,12 +29,21 @@ from cleanmart.operators.contracts import (
     key_text,
     publish_contracted,
 )
-from cleanmart.plans import audit, marts, staging
-from cleanmart.plans.build import BUILT_TABLES, CONTRACTS, STAGING_TABLES, Models, stored_order
-from cleanmart.session import WAREHOUSE_CONF, path_join
+from cleanmart.plans import audit, lineage, staging
+from cleanmart.plans.build import BUILT_TABLES, CONTRACTS, Models, stored_order
+from cleanmart.plans.lineage import MODELS
+from cleanmart.session import WAREHOUSE_CONF, path_join, run_together
 from cleanmart.sources.catalog import CATALOG, describe_table
 from cleanmart.sources.csvfiles import export_csv, export_single_csv
-from cleanmart.sources.store import publish_table, scan_table, table_exists
+from cleanmart.sources.store import (
+    current_version,
+    is_current,
+    publish_table,
+    read_version,
+    scan_table,
+    table_exists,
+    was_rejected,
+)
 
 # Exported tables and their row order; the fact has none.
 EXPORTS = {
@@ -46,20 +55,29 @@ EXPORTS = {
 
 REPORT_FILE = "validation_issues.csv"
 
+BUILT, KEPT, WITHHELD = "built", "kept", "withheld"
+
 
 @dataclass
 class RefreshResult:
     target: str
     statuses: dict[str, ContractStatus] = field(default_factory=dict)
     skipped: list[str] = field(default_factory=list)
+    actions: dict[str, str] = field(default_factory=dict)
+    """For each table whether it was built, kept as stored, or withheld."""
+
+    @property
+    def available(self) -> list[str]:
+        """Tables that this run leaves up to date."""
+        return [n for n in BUILT_TABLES if self.actions.get(n) in (BUILT, KEPT)]
 
 
 def _layer(name: str) -> str:
-    return "staging" if name in ("stg_projects", "stg_employees", "stg_timesheets") else CONTRACTS[name].layer
+    return MODELS[name].layer
 
 
-def stored(spark: SparkSession, target: str, name: str) -> DataFrame:
-    return scan_table(spark, target, _layer(name), name)
+def stored(spark: SparkSession, target: str, name: str, lasting: bool = True) -> DataFrame:
+    return scan_table(spark, target, _layer(name), name, lasting)
 
 
 def build_all(
@@ -67,59 +85,58 @@ def build_all(
     raw: dict[str, DataFrame],
     target: str,
     stage_timesheets: Callable[[DataFrame], DataFrame] = staging.stage_timesheets,
+    fingerprints: dict[str, str] | None = None,
+    only_changed: bool = False,
+    names: set[str] | None = None,
 ) -> RefreshResult:
-    """Publish every model in dependency order; returns each contracted table's status."""
+    """Publish every model, or those in ``names`` and what they read; says what became of each.
+
+    Tables that do not read one another are built side by side.  A table whose contract fails is withheld, and
+    so are those built from it.  ``fingerprints`` of the raw tables are stored with what is built from them.
+    With ``only_changed``, a table stays as stored if neither they nor its definition have changed.
+    """
     res = RefreshResult(target)
-    publish_table(staging.stage_projects(raw["projects"]), target, "staging", "stg_projects")
-    publish_table(staging.stage_employees(raw["employees"]), target, "staging", "stg_employees")
-    publish_table(stage_timesheets(raw["timesheets"]), target, "staging", "stg_timesheets")
-    stg = {n: stored(spark, target, n) for n in ("stg_projects", "stg_employees", "stg_timesheets")}
-
-    def gate(name: str, df: DataFrame) -> bool:
-        status = publish_contracted(df, target, CONTRACTS[name], order_by=stored_order(name))
-        res.statuses[name] = status
-        return status.published
-
-    ok_int = gate(
-        "int_timesheets_validated",
-        marts.accept_timesheets(stg["stg_timesheets"], stg["stg_employees"], stg["stg_projects"]),
-    )
-    ok_dp = gate("dim_projects", marts.dim_projects(stg["stg_projects"]))
-    ok_de = gate("dim_employees", marts.dim_employees(stg["stg_employees"]))
-    if not (ok_int and ok_dp and ok_de):
-        res.skipped += ["fct_timesheets", "agg_hours_per_project", "agg_hours_per_project_monthly",
-                        "rpt_project_economics"]
-        return res
-    ok_fct = gate(
-        "fct_timesheets",
-        marts.fct_timesheets(
-            stored(spark, target, "int_timesheets_validated"),
-            stored(spark, target, "dim_employees"),
-            stored(spark, target, "dim_projects"),
-        ),
-    )
-    if not ok_fct:
-        res.skipped += ["agg_hours_per_project", "agg_hours_per_project_monthly", "rpt_project_economics"]
-        return res
-    fact = stored(spark, target, "fct_timesheets")
-    ok_pp = gate("agg_hours_per_project", marts.agg_hours_per_project(fact))
-    gate("agg_hours_per_project_monthly", marts.agg_hours_per_project_monthly(fact))
-    if ok_pp:
-        gate(
-            "rpt_project_economics",
-            marts.rpt_project_economics(stored(spark, target, "dim_projects"), stored(spark, target, "agg_hours_per_project")),
-        )
-    else:
-        res.skipped.append("rpt_project_economics")
+    given = fingerprints or {kind: "" for kind in raw}
+    signs = lineage.signatures(spark, given, stage_timesheets) if fingerprints else {}
+
+    def build(name: str) -> None:
+        model, sign = MODELS[name], signs.get(name, "")
+        if any(res.actions.get(i) == WITHHELD for i in model.inputs):
+            res.actions[name] = WITHHELD
+            res.skipped.append(name)
+        elif only_changed and is_current(spark, target, model.layer, name, sign):
+            res.actions[name] = KEPT
+        elif only_changed and was_rejected(spark, target, model.layer, name, sign):
+            res.actions[name] = WITHHELD
+        else:
+            read = [raw[i] if i in raw else stored(spark, target, i, lasting=False) for i in model.inputs]
+            df = (stage_timesheets if name == "stg_timesheets" else model.build)(*read)
+            if name in CONTRACTS:
+                res.statuses[name] = publish_contracted(df, target, CONTRACTS[name], stored_order(name), sign)
+            else:
+                publish_table(df, target, model.layer, name, signature=sign)
+            res.actions[name] = BUILT if name not in CONTRACTS or res.statuses[name].published else WITHHELD
+
+    left = lineage.with_inputs(names or set(MODELS))
+    while left:
+        ready = [n for n in left if not set(MODELS[n].inputs) & set(left)]
+        run_together([lambda n=n: build(n) for n in ready])
+        left = [n for n in left if n not in ready]
     return res
 
 
-CHECKED_MARTS = ["fct_timesheets", "dim_employees", "dim_projects", "agg_hours_per_project_monthly"]
+def current_models(spark: SparkSession, raw: dict[str, DataFrame], target: str, fingerprints: Callable[[], dict[str, str]]) -> Models:
+    """The models over the raw tables, each read from its stored table where that is up to date; writes nothing."""
+    models = Models(raw)
+    if names := stored_names(spark, target):
+        signs = lineage.signatures(spark, fingerprints())
+        for name in names:
+            if is_current(spark, target, _layer(name), name, signs[name]):
+                setattr(models, name, stored(spark, target, name))
+    return models
 
 
-def stored_marts(spark: SparkSession, target: str) -> dict[str, DataFrame]:
-    """The published tables that the mart checks read."""
-    return {n: stored(spark, target, n) for n in CHECKED_MARTS}
+CHECKED_MARTS = ["fct_timesheets", "dim_employees", "dim_projects", "agg_hours_per_project_monthly"]
 
 
 def export_marts(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> DataFrame:
@@ -162,8 +179,7 @@ def write_report(spark: SparkSession, report: DataFrame, target: str) -> DataFra
 def describe_warehouse(spark: SparkSession, raw: dict[str, DataFrame], target: str) -> DataFrame:
     """Rebuild the warehouse and list every column of the tables built, with descriptions as stored."""
     res = build_all(spark, raw, target)
-    built = STAGING_TABLES + [n for n, s in res.statuses.items() if s.published]
-    return spark.createDataFrame([row for n in built for row in describe_table(stored(spark, target, n), n)], CATALOG)
+    return spark.createDataFrame([row for n in res.available for row in describe_table(stored(spark, target, n), n)], CATALOG)
 
 
 def stored_names(spark: SparkSession, target: str, names: list[str] = BUILT_TABLES) -> list[str]:
@@ -172,33 +188,40 @@ def stored_names(spark: SparkSession, target: str, names: list[str] = BUILT_TABL
 
 
 def table_counts(spark: SparkSession, target: str, names: list[str] = BUILT_TABLES) -> DataFrame:
-    """``table_name, row_count`` of the stored tables (those present), counted in one query."""
+    """``table_name, row_count`` of the stored tables (those present), counted in one query, here and now."""
     names = stored_names(spark, target, names)
-    tags = [stored(spark, target, n).select(F.lit(n).alias("table_name")) for n in names]
+    if not names:
+        return spark.createDataFrame([], "table_name string, row_count bigint")
+    tags = [stored(spark, target, n, lasting=False).select(F.lit(n).alias("table_name")) for n in names]
     allrows = tags[0]
     for t in tags[1:]:
         allrows = allrows.unionByName(t)
-    counts = allrows.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
-    order = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "table_name string, _i int")
-    out = order.join(counts, "table_name", "left").orderBy("_i")
-    return out.select("table_name", F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"))
+    counts = dict(allrows.groupBy("table_name").count().collect())
+    return spark.createDataFrame([(n, counts.get(n, 0)) for n in names], "table_name string, row_count bigint")
 
 
-def refresh_warehouse(spark: SparkSession, raw: dict[str, DataFrame], target: str) -> DataFrame:
+def refresh_warehouse(
+    spark: SparkSession, raw: dict[str, DataFrame], target: str, fingerprints: dict[str, str] | None = None
+) -> DataFrame:
     """Rebuild, check, report and export; returns ``table_name, row_count`` per table this run built.
 
     A table that its contract kept from being published is neither counted nor exported, although an
-    earlier version of it may be stored.
+    earlier version of it may be stored.  The source checks run beside the build.
     """
-    res = build_all(spark, raw, target)
-    results, offenders = audit.run_source_checks(spark, raw, target)
-    published = [n for n, s in res.statuses.items() if s.published]
-    if set(CHECKED_MARTS) <= set(published):
-        audit.run_mart_checks(spark, stored_marts(spark, target), target)
-    write_report(spark, audit.validation_issues_report(results, offenders), target)
-    if exported := [n for n in EXPORTS if n in published]:
-        export_marts(spark, {n: stored(spark, target, n) for n in exported}, target)
-    return table_counts(spark, target, STAGING_TABLES + published)
+    res, (results, offenders) = run_together(
+        [
+            lambda: build_all(spark, raw, target, fingerprints=fingerprints),
+            lambda: audit.run_source_checks(spark, raw, target),
+        ]
+    )
+    tables = {n: stored(spark, target, n, lasting=False) for n in res.available}
+    steps = [lambda: write_report(spark, audit.validation_issues_report(results, offenders), target)]
+    if set(CHECKED_MARTS) <= set(tables):
+        steps.append(lambda: audit.run_mart_checks(spark, tables, target))
+    if exported := {n: tables[n] for n in EXPORTS if n in tables}:
+        steps.append(lambda: export_marts(spark, exported, target))
+    run_together(steps)
+    return table_counts(spark, target, res.available)
 
 
 # contract gate and declared rules -------------------------------------------------------------
@@ -206,12 +229,14 @@ def refresh_warehouse(spark: SparkSession, raw: dict[str, DataFrame], target: st
 CONTRACTED = list(CONTRACTS)
 
 
-def publish_contracted_marts(spark: SparkSession, models: Models, target: str) -> DataFrame:
-    """Evaluate each contracted model and publish those whose contract holds.
+def publish_contracted_marts(
+    spark: SparkSession, models: Models, target: str, fingerprints: dict[str, str] | None = None
+) -> DataFrame:
+    """Evaluate each contracted model and publish those whose contract holds, also for all it is built from.
 
     One row per model: ``table_name, schema_ok, key_ok, not_null_ok, published``.
     """
-    res = build_all(spark, models.raw, target)
+    res = build_all(spark, models.raw, target, fingerprints=fingerprints)
     rows = []
     for name in CONTRACTED:
         s = res.statuses.get(name)
@@ -348,29 +373,24 @@ def reconcile_marts(spark: SparkSession, models: Models) -> DataFrame:
 # reruns -----------------------------------------------------------------------------------------
 
 
-def snapshot_tables(spark: SparkSession, target: str, snapshot: str, names: list[str] = BUILT_TABLES) -> None:
-    """Copy the stored tables of ``target`` to ``snapshot`` (same layer layout)."""
-    for n in stored_names(spark, target, names):
-        publish_table(stored(spark, target, n), snapshot, _layer(n), n)
+def stored_versions(spark: SparkSession, target: str, names: list[str] = BUILT_TABLES) -> dict[str, str]:
+    """The folder of each stored table's version in force."""
+    return {n: current_version(spark, target, _layer(n), n) for n in stored_names(spark, target, names)}
 
 
-def multiset_diff(spark: SparkSession, first: str, second: str, names: list[str] = BUILT_TABLES) -> DataFrame:
+def multiset_diff(spark: SparkSession, first: dict[str, str], second: dict[str, str], names: list[str] = BUILT_TABLES) -> DataFrame:
     """``table_name, only_first, only_second``: rows of one run unmatched in the other, with multiplicity.
 
-    ``exceptAll`` keeps duplicates, so a row stored twice in one run and once in the other counts once.
-    A table neither run stored (its contract failed both times) compares as two empty tables.
+    Both runs are given as ``stored_versions``.  ``exceptAll`` keeps duplicates, so a row stored twice in one run
+    and once in the other counts once.  A table neither run stored (its contract failed both times) compares as
+    two empty tables.
     """
     rows = []
     for n in names:
-        in_a, in_b = table_exists(spark, first, _layer(n), n), table_exists(spark, second, _layer(n), n)
-        if not (in_a or in_b):
-            rows.append((n, 0, 0))
-        elif in_a and in_b:
-            a, b = stored(spark, first, n), stored(spark, second, n)
-            rows.append((n, a.exceptAll(b).count(), b.exceptAll(a).count()))
-        else:
-            rows.append((n, stored(spark, first, n).count() if in_a else 0,
-                         stored(spark, second, n).count() if in_b else 0))
+        runs = [read_version(spark, versions[n]) if n in versions else None for versions in (first, second)]
+        there = next((df for df in runs if df is not None), None)
+        a, b = (df if df is not None or there is None else there.limit(0) for df in runs)
+        rows.append((n, a.exceptAll(b).count(), b.exceptAll(a).count()) if there is not None else (n, 0, 0))
     return spark.createDataFrame(rows, "table_name string, only_first bigint, only_second bigint")
 
 
@@ -388,7 +408,10 @@ def refresh_in_new_application(spark: SparkSession, data_dir: str, warehouse_roo
     args = [sys.executable, "-m", "cleanmart", "refresh", data_dir]
     for k, v in conf.items():
         args += ["--conf", f"{k}={v}"]
-    env = dict(os.environ)
+    # The Spark gateway of this application is not for the new one.
+    env = {k: v for k, v in os.environ.items() if not k.startswith("PYSPARK_GATEWAY")}
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     env["PYTHONPATH"] = os.pathsep.join([os.path.dirname(root), env.get("PYTHONPATH", "")]).rstrip(os.pathsep)
-    subprocess.run(args, check=True, env=env, stdout=subprocess.DEVNULL)
+    ended = subprocess.run(args, env=env, capture_output=True, text=True)
+    if ended.returncode:
+        raise RuntimeError(f"the second application ended with status {ended.returncode}: {ended.stderr[-4000:]}")

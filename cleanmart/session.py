@@ -16,6 +16,8 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -105,3 +107,9 @@ def state_dir(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def path_join(root: str, *parts: str) -> str:
     return _join(root, *parts)
+
+
+def run_together(steps: list[Callable[[], object]]) -> list:
+    """Run steps that do not need one another side by side, so small Spark jobs share the cluster; their results."""
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        return [f.result() for f in [pool.submit(step) for step in steps]]
