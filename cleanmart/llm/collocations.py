@@ -66,12 +66,10 @@ def _count_pairs(least: int, size: int):
         """Counts of this task's pairs by place, none above ``least``."""
         counts = np.zeros(size, np.uint32)
         for batch in batches:
-            found = [np.empty(0, np.int64)]
-            for text, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist()):
-                places, inside = _pairs(tokens(text), lang, size)
-                found.append(places[inside])
-            unique, n = np.unique(np.concatenate(found), return_counts=True)
-            counts[unique] = np.minimum(counts[unique] + n, least)
+            for text, lang in zip(batch["text"], batch["lang"]):
+                places, inside = _pairs(tokens(text.as_py()), lang.as_py(), size)
+                unique, n = np.unique(places[inside], return_counts=True)
+                counts[unique] = np.minimum(counts[unique] + n, least)
         filled = np.flatnonzero(counts)
         for start in range(0, len(filled), 1 << 18):
             part = filled[start : start + (1 << 18)]
@@ -117,8 +115,8 @@ def _collect_edges(shared):
             counts.clear()
 
         for batch in batches:
-            for text, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist()):
-                if words := tokens(text):
+            for text, lang in zip(batch["text"], batch["lang"].to_pylist()):
+                if words := tokens(text.as_py()):
                     places, inside = _pairs(words, lang, 64 * len(table))
                     goes_on = inside & (table[places >> 6] >> (places & 63) & 1).astype(bool)
                     counts.setdefault(lang, Counter()).update(edges(words, goes_on))

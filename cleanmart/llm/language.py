@@ -7,12 +7,12 @@ n-grams and sum their rows.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ SMOOTHING = 0.5
 UNKNOWN = "und"
 """The language of texts without a letter."""
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _PIECE = 1 << 20
 
 

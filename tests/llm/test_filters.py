@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import math
+import random
+import zlib
 import os
 import re
 from collections import Counter
@@ -203,3 +206,25 @@ def test_pages_are_judged_by_the_longest_rule(spark, limit):
     found = sorted(urlfilter.judge_pages(pages, URL_RULES, limit).collect())
     assert [tuple(r)[1:] for r in found] == [*cases.values(), *cases.values()]
     assert urlfilter.judge_pages(pages.limit(0), URL_RULES).count() == 0
+
+
+def test_languages_equal_plain_naive_bayes(spark):
+    """Weights over counted n-grams, worked out one by one.  Texts without letters have no language."""
+    rng = random.Random(4)
+    words = {"aa": ["lo", "mi", "sol", "é"], "bb": ["ter", "gra", "mi", "ß1"]}
+    rows = [(i, " ".join(rng.choices(words[lang], k=rng.randrange(1, 9))), lang) for i in range(60) for lang in [rng.choice("ab") * 2]]
+    rows += [(100, "²", "aa"), (101, "½ 12 _", "bb"), (102, None, "aa"), (103, "", "aa"), (104, "lo", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    counts = {lang: np.full(language.BUCKETS, language.SMOOTHING) for lang in words}
+    learnt = [(t, lang) for i, t, lang in rows if zlib.crc32(str(i).encode()) % 3 != 1 and t is not None and lang]
+    for text, lang in learnt:
+        for bucket in np.concatenate([*language.ngram_buckets(text), np.empty(0, np.uint32)]).astype(int):
+            counts[lang][bucket] += 1
+    expected = {}
+    for i, text, _ in rows:
+        chances = {lang: math.log(sum(x == lang for _, x in learnt) / len(learnt)) for lang in words}
+        for bucket in np.concatenate([*language.ngram_buckets(text or ""), np.empty(0, np.uint32)]).astype(int):
+            for lang in words:
+                chances[lang] += math.log(counts[lang][bucket] / counts[lang].sum())
+        expected[i] = max(chances, key=chances.get) if any(c.isalpha() for c in text or "") else "und"
+    assert {r["doc_id"]: r["lang_pred"] for r in language.identify(docs).collect()} == expected
