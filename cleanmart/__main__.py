@@ -2,7 +2,8 @@
 
 ``refresh`` rebuilds the whole warehouse for ``data_dir`` and prints the stored row counts; any
 other name runs that job from ``cleanmart.jobs`` and prints its rows.  The exit status is 1 if the rows
-grade checks and one of them is an error, or carry an exit status of their own that is not 0.
+grade checks and one of them is an error, carry an exit status of their own that is not 0, or list an unresolved issue that is
+an error.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ def main(argv: list[str] | None = None) -> int:
     spark.stop()
     if "exit_status" in df.columns:
         return max((row["exit_status"] for row in rows), default=0)
+    if {"resolved_at", "severity"} <= set(df.columns):
+        return int(any(row["resolved_at"] is None and row["severity"] == "error" for row in rows))
     return int({"check_name", "status"} <= set(df.columns) and any(row["status"] == "error" for row in rows))
 
 

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanmart.plans import analysis, audit, history, incremental, lineage, marts, recovery, refresh, staging
+from cleanmart.plans import analysis, audit, history, incremental, issues, lineage, marts, recovery, refresh, staging
 from cleanmart.plans.build import Models
 from cleanmart.session import path_join, run_together, state_dir, warehouse_dir, warehouse_root
-from cleanmart.sources.store import publish_table, scan_table
+from cleanmart.sources.store import is_current, publish_table, scan_table
 from cleanmart.sources import extracts
 from cleanmart.sources.csvfiles import land_raw
 from cleanmart.sources.tables import RAW_TABLES, read_extract_lines, read_raw, read_raw_tables
@@ -301,6 +301,25 @@ def review_issue_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.review_issue_aging(raw["projects"], raw["employees"])
 
 
+def escalate_review_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the stored registry of review issues up to date with all loads and return it.
+
+    Run as a command, the job ends with status 1 while an open issue has become an error.
+    """
+    raw, target = read_raw_tables(spark, data_dir), warehouse_dir(spark, data_dir)
+    sign = "|".join(_fingerprints(spark, data_dir)[k] for k in ("projects", "employees"))
+    if not is_current(spark, target, "audit", "review_issues", sign):
+        registry = issues.review_issues(raw["projects"], raw["employees"])
+        publish_table(registry, target, "audit", "review_issues", signature=sign)
+    return scan_table(spark, target, "audit", "review_issues")
+
+
+def restated_project_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which months have other hours now than when they closed?"""
+    raw = read_raw_tables(spark, data_dir)
+    return issues.restated_project_months(raw["timesheets"], raw["employees"], raw["projects"])
+
+
 def approx_distinct_employees_per_project(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.approx_distinct_employees_per_project(_models(spark, data_dir).fct_timesheets)
 

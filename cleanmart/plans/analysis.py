@@ -220,7 +220,7 @@ def dimension_conflicts(raw_proj: DataFrame, raw_emp: DataFrame) -> DataFrame:
 
 
 # (check name, table, id column, flag) for the warn-level dimension checks.
-_WARN_CHECKS = [
+WARN_CHECKS = [
     ("check_project_name_not_null", "projects", "project_id", lambda: F.col("project_name").isNull()),
     ("check_project_budget_valid", "projects", "project_id", lambda: invalid_budget_predicate("budget")),
     ("check_employee_name_not_null", "employees", "employee_id", lambda: F.col("name").isNull()),
@@ -233,7 +233,7 @@ def review_issue_aging(raw_proj: DataFrame, raw_emp: DataFrame) -> DataFrame:
     raw = {"projects": raw_proj, "employees": raw_emp}
     survivors = {"projects": project_survivors(raw_proj), "employees": employee_survivors(raw_emp)}
     parts = []
-    for name, table, key, flag in _WARN_CHECKS:
+    for name, table, key, flag in WARN_CHECKS:
         flagged = raw[table].where(F.col(key).isNotNull() & flag())
         stats = flagged.groupBy(F.col(key).alias("entity_id")).agg(
             F.min("loaded_at").alias("first_seen"),

@@ -604,6 +604,35 @@ FROM (SELECT * FROM ({RUN_SOURCE_CHECKS_SQL}) UNION ALL SELECT * FROM ({RUN_MART
 GROUP BY 1
 """
 
+ESCALATE_REVIEW_ISSUES_SQL = """
+WITH p AS (SELECT *, row_number() OVER (PARTITION BY project_id, loaded_at
+                                        ORDER BY project_name ASC NULLS LAST, budget ASC NULLS LAST) AS rn
+           FROM projects WHERE project_id IS NOT NULL),
+e AS (SELECT *, row_number() OVER (PARTITION BY employee_id, loaded_at ORDER BY name ASC NULLS LAST, role ASC NULLS LAST) AS rn
+      FROM employees WHERE employee_id IS NOT NULL),
+flags AS (
+    SELECT 'check_project_name_not_null' AS check_name, project_id AS entity_id, loaded_at, project_name IS NULL AS bad
+    FROM p WHERE rn = 1
+    UNION ALL
+    SELECT 'check_project_budget_valid', project_id, loaded_at, coalesce(TRY_CAST(trim(budget) AS DECIMAL(12,2)), -1) < 0
+    FROM p WHERE rn = 1
+    UNION ALL SELECT 'check_employee_name_not_null', employee_id, loaded_at, name IS NULL FROM e WHERE rn = 1
+    UNION ALL SELECT 'check_employee_role_not_null', employee_id, loaded_at, role IS NULL FROM e WHERE rn = 1),
+opened AS (SELECT *, lag(bad, 1, false) OVER (PARTITION BY check_name, entity_id ORDER BY loaded_at) AS was FROM flags),
+issues AS (
+    SELECT check_name, entity_id, loaded_at AS opened_at,
+           (SELECT min(f.loaded_at) FROM flags f WHERE f.check_name = o.check_name AND f.entity_id = o.entity_id
+              AND f.loaded_at > o.loaded_at AND NOT f.bad) AS resolved_at
+    FROM opened o WHERE bad AND NOT was),
+latest AS (SELECT greatest((SELECT max(loaded_at) FROM projects), (SELECT max(loaded_at) FROM employees)) AS at),
+aged AS (
+    SELECT i.*, CAST(epoch_us(coalesce(resolved_at, latest.at)) - epoch_us(opened_at) AS BIGINT) // 86400000000 AS days
+    FROM issues i, latest)
+SELECT check_name, entity_id, opened_at, resolved_at, CAST(days AS INTEGER) AS age_days,
+       CASE WHEN days >= 30 THEN 'error' ELSE 'warn' END AS severity
+FROM aged"""
+
+
 # Query name -> statement, for every query whose result this module states.
 REFERENCE_SQL = {
     "stage_projects": STAGE_PROJECTS_SQL,
@@ -634,6 +663,7 @@ REFERENCE_SQL = {
     "orphan_key_summary": ORPHAN_KEY_SUMMARY_SQL,
     "dimension_conflicts": DIMENSION_CONFLICTS_SQL,
     "review_issue_aging": REVIEW_ISSUE_AGING_SQL,
+    "escalate_review_issues": ESCALATE_REVIEW_ISSUES_SQL,
     "overbooked_employee_days": OVERBOOKED_EMPLOYEE_DAYS_SQL,
     "dimension_history": DIMENSION_HISTORY_SQL,
     "fact_as_of_work_date": FACT_AS_OF_WORK_DATE_SQL,

@@ -125,6 +125,18 @@ def build_all(
     return res
 
 
+def refresh_changed(spark: SparkSession, raw: dict[str, DataFrame], target: str) -> tuple[dict[str, str], dict[str, int]]:
+    """Rebuild only what a change of the raw rows, or of a definition, affects; writes nothing if there is none.
+
+    Raw tables are compared by content, so the same rows in other files are no change.  Returns for each table
+    whether it was built, kept or withheld, and the rows stored of those that are up to date.
+    """
+    kinds = list(raw)
+    prints = dict(zip(kinds, run_together([lambda k=k: lineage.content_fingerprint(raw[k]) for k in kinds])))
+    res = build_all(spark, raw, target, fingerprints=prints, only_changed=True)
+    return res.actions, {r.table_name: r.row_count for r in table_counts(spark, target, res.available).collect()}
+
+
 def current_models(spark: SparkSession, raw: dict[str, DataFrame], target: str, fingerprints: Callable[[], dict[str, str]]) -> Models:
     """The models over the raw tables, each read from its stored table where that is up to date; writes nothing."""
     models = Models(raw)

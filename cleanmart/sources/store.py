@@ -180,6 +180,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder.  Only for folders that the caller has made itself in the same run."""
+    fs, p = _file_system(spark, path)
+    fs.delete(p, True)
+
+
 def write_once(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write ``df`` to the folder ``path`` unless that exists; it appears there only when complete.
 

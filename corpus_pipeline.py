@@ -3,7 +3,7 @@
 ``STAGES`` names the steps in order.  Each takes the session, the documents its predecessor kept, and
 the folder of the other tables.  All but the last return documents with their columns; the last
 returns their token ids.  ``run`` stores every stage's result below ``spark.checkpoint.dir`` and reads
-it for the next, so a lost executor costs no more than the stage at hand.
+it for the next, so a lost executor costs no more than the stage at hand.  Only the last result stays.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from cleanmart.llm import bytepairs, decontaminate, language, linedup, neardup
 from cleanmart.llm.jobs import vocabulary_file
 from cleanmart.llm.text import read_table
 from cleanmart.session import checkpoint_root, path_join
+from cleanmart.sources.store import remove_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,8 +67,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``."""
     docs = read_table(spark, sf_dir, "documents")
     folder = path_join(checkpoint_root(spark), "corpus", uuid.uuid4().hex)
+    before = None
     for name, stage in STAGES:
         path = path_join(folder, name)
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if before:
+            remove_folder(spark, before)  # written by the last turn, and no longer needed
+        before = path
     return docs
