@@ -167,6 +167,24 @@ def decode_column(docs: DataFrame, ids: Column | str, rank_file: bytes) -> Colum
     return decode(ids)
 
 
+def checked_column(docs: DataFrame, text: Column | str, rank_file: bytes) -> Column:
+    """A struct of the text's ``token_ids`` and whether they decode to the same text again (``intact``).
+
+    One worker does both, so the ids do not travel twice.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(rank_file)
+
+    @F.pandas_udf("token_ids array<int>, intact boolean")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = BytePairs(shared.value)
+        for texts in batches:
+            ids = [codec.encode(data).astype(np.int32) for data in texts]
+            intact = [codec.decode(own) == data for own, data in zip(ids, texts)]
+            yield pd.DataFrame({"token_ids": ids, "intact": intact})
+
+    return encode(utf8(text))
+
+
 def round_trip(docs: DataFrame, rank_file: bytes) -> DataFrame:
     """Encode every whole text, decode the ids again, and return digests of both.
 
