@@ -48,10 +48,8 @@ def decontaminate_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Byte-level token ids of every document, checked by decoding them."""
     ranks = vocabulary_file("byte_bpe_50k.tiktoken")
-    encoded = docs.select("doc_id", "text", bytepairs.encode_column(docs, "text", ranks).alias("token_ids"))
-    decoded = bytepairs.decode_column(docs, "token_ids", ranks).cast("string")
-    intact = decoded == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), intact.alias("intact"))
+    encoded = docs.select("doc_id", bytepairs.checked_column(docs, "text", ranks).alias("e"))
+    return encoded.select("doc_id", "e.token_ids", F.size("e.token_ids").cast("long").alias("n_tokens"), "e.intact")
 
 
 STAGES = [
