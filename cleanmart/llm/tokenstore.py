@@ -23,11 +23,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cleanmart.llm.ordered import in_order
-from cleanmart.llm.text import ENTRY_BYTES, MEMO_BYTES, Memo, utf8
+from cleanmart.llm.text import ENTRY_BYTES, Memo, utf8
 
 SEGMENT_IDS = 1_000_000
 """A segment ends with the document that reaches so many ids."""
 
+WORDS_BYTES = 160 << 20
+"""Memory that an encoder's known words may take; beyond it, it starts anew."""
+
 RANK_BYTES = 64
 """Bytes of a continuation bitmap between two entries of its rank directory."""
 
@@ -117,13 +120,25 @@ class WordEncoder(Memo):
     def encode(self, data: bytes) -> bytes:
         pieces = data.lower().split()
         if new := {p for p in set(pieces) if p not in self}:
-            if self.held > MEMO_BYTES:
+            if self.held > WORDS_BYTES:
                 self.forget()
                 new = set(pieces)
             self._learn(new)
         return b"".join(map(self.__getitem__, pieces))
 
 
+_encoders: dict[str, WordEncoder] = {}
+
+
+def _encoder(vocabulary: str) -> WordEncoder:
+    """One for each worker process, kept over tasks: learning words anew takes longer than reading the text."""
+    if vocabulary not in _encoders:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
+        _encoders.clear()
+        _encoders[vocabulary] = WordEncoder(vocabulary)
+    return _encoders[vocabulary]
+
+
 def _segment(part: int, number: int, first: int, docs: list[tuple[int | None, bytes]]) -> pd.DataFrame:
     ids = np.frombuffer(b"".join(b for _, b in docs), np.uint32)
     codes = DirectCodes.of(ids)
@@ -146,8 +161,7 @@ def write_store(docs: DataFrame, path: str, vocabulary: str, end_id: int) -> Non
     end = array("I", [end_id]).tobytes()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
-        encoder, part = WordEncoder(shared.value), TaskContext.get().partitionId()
+        encoder, part = _encoder(shared.value), TaskContext.get().partitionId()
         held: list[tuple[int | None, bytes]] = []
         number = first = size = 0
         for batch in batches:
