@@ -464,6 +464,12 @@ def incremental_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.incremental_rollup(spark, state, m.dim_projects)
 
 
+def headcount_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge pending deliveries and count distinct employees by project and period from the stored teams."""
+    state, _ = _merge_all(spark, data_dir)
+    return incremental.headcounts(spark, state)
+
+
 # streams of deliveries --------------------------------------------------------------------------------
 
 

@@ -723,6 +723,16 @@ INCREMENTAL_MONTHLY_ROLLUP_SQL = (
         CAST(count(DISTINCT employee_id) AS INTEGER) AS distinct_employees
     FROM merged GROUP BY project_id, CAST(date_trunc('month', date) AS DATE)"""
 )
+HEADCOUNT_BY_PERIOD_SQL = (
+    _INCREMENTAL
+    + """ SELECT CASE WHEN one THEN project_id END AS project_id, period,
+        CAST(CASE period WHEN 'month' THEN date_trunc('month', date) WHEN 'quarter' THEN date_trunc('quarter', date)
+                         WHEN 'year' THEN date_trunc('year', date) END AS DATE) AS period_start,
+        CAST(count(DISTINCT employee_id) AS INTEGER) AS employees
+    FROM merged, (VALUES ('month'), ('quarter'), ('year'), ('total')) AS p(period), (VALUES (true), (false)) AS o(one)
+    GROUP BY ALL"""
+)
+REFERENCE_SQL["headcount_by_period"] = HEADCOUNT_BY_PERIOD_SQL
 REFERENCE_SQL["incremental_fact_merge"] = INCREMENTAL_FACT_MERGE_SQL
 REFERENCE_SQL["incremental_monthly_rollup"] = INCREMENTAL_MONTHLY_ROLLUP_SQL
 

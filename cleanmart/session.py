@@ -26,7 +26,7 @@ STATE_CONF = "cleanmart.state.dir"
 
 # Version of the layout of durable state (stream checkpoints, merge logs).  It is part of every
 # state folder name, so state written in an older layout is never resumed by newer code.
-STATE_LAYOUT = 4
+STATE_LAYOUT = 5
 
 # Settings a cleanmart application relies on; see build_session.
 RECOMMENDED_CONF = {
