@@ -1,12 +1,12 @@
 """Near-duplicate documents by b-bit MinHash over word shingles.
 
 Every distinct set of shingles gets 190 minimum hashes.  Bands of five of them bring similar sets
-together: two sets of similarity 0.8 share a band but for one pair in three million.  Each set is
-tied to the least one in each of its bands, which gathers families without forming pairs.  Inside a
-family, kept low bits of the minima estimate similarities, corrected for chance matches; likely pairs
-that are not connected yet are compared on their full sets.
+together: two sets of similarity 0.8 share a band but for one pair in three million.  Among the sets
+that share a band, kept low bits of the minima estimate similarities, corrected for chance matches.
+Likely pairs gather families, so pages that only share a template stay apart.  Inside a family, likely
+pairs that are not connected yet are compared on their full sets.
 
-A family can be large, so it is cut into blocks, and each task gets two blocks.
+A band's sets and a family can be many, so both are cut into blocks, and each task gets two blocks.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cleanmart.llm.graph import components
@@ -29,6 +29,7 @@ SIMILARITY = 85
 
 BANDS, ROWS = 38, 5
 KEPT_BITS = 4
+BAND_BLOCK = 10_000
 BLOCK_DOCS = 500
 BLOCK_SHINGLES = 1_000_000
 
@@ -70,6 +71,64 @@ def estimate(bits: np.ndarray, others: np.ndarray) -> np.ndarray:
     return (1 - differing / (BANDS * ROWS) - by_chance) / (1 - by_chance)
 
 
+def _likely(bits: np.ndarray, sizes: np.ndarray, others: np.ndarray, other_sizes: np.ndarray, similarity: int) -> np.ndarray:
+    """Whether sets may be similar, going by their kept bits and sizes; a similar pair in a few million is missed."""
+    share = similarity / 100
+    margin = 5 * (share * (1 - share) / (BANDS * ROWS)) ** 0.5 * 1.1
+    near = estimate(bits, others) >= share - margin
+    return near & (100 * np.minimum(sizes, other_sizes) >= similarity * np.maximum(sizes, other_sizes))
+
+
+def _unpacked(bits: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(bits), np.uint64).reshape(len(bits), KEPT_BITS, -1)
+
+
+def _reach(bits: np.ndarray, sizes: np.ndarray, similarity: int) -> np.ndarray:
+    """For each set, the first one it is connected with over likely pairs.
+
+    Sets are compared only with those not reached yet, so a family of copies takes one pass.
+    """
+    first = np.arange(len(bits))
+    left = first.copy()
+    while len(left):
+        start, left = left[0], left[1:]
+        waiting = [start]
+        while waiting and len(left):
+            i = waiting.pop()
+            near = _likely(bits[i], sizes[i], bits[left], sizes[left], similarity)
+            first[left[near]] = start
+            waiting.extend(left[near])
+            left = left[~near]
+    return first
+
+
+def _tie(rows: pd.DataFrame, similarity: int) -> pd.DataFrame:
+    """Ties that connect the likely pairs within each ``part``; its rows follow one another."""
+    part, nodes, sizes = (rows[c].to_numpy() for c in ("part", "node", "n_shingles"))
+    bits = _unpacked(rows["bits"])
+    starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+    ends = np.append(starts[1:], len(part))
+    first = np.repeat(starts, ends - starts)
+    near = _likely(bits, sizes, bits[first], sizes[first], similarity)
+    for g in np.flatnonzero(np.logical_or.reduceat(~near, starts)):
+        own = slice(starts[g], ends[g])
+        first[own] = starts[g] + _reach(bits[own], sizes[own], similarity)
+    tied = first != np.arange(len(first))
+    return pd.DataFrame({"a": nodes[tied], "b": nodes[first[tied]]})
+
+
+def _tie_batches(batches: Iterator[pd.DataFrame], similarity: int) -> Iterator[pd.DataFrame]:
+    held = None
+    for rows in batches:
+        rows = rows if held is None else pd.concat([held, rows])
+        unfinished = (rows["part"] == rows["part"].iloc[-1]).to_numpy() if len(rows) else np.empty(0, bool)
+        held = rows[unfinished]
+        if not unfinished.all():
+            yield _tie(rows[~unfinished], similarity)
+    if held is not None and len(held):
+        yield _tie(held, similarity)
+
+
 def _sign(data: bytes) -> tuple[int, bytes, list[int], bytes]:
     hashes = shingles(data)
     if not len(hashes):
@@ -95,7 +154,7 @@ def _link_blocks(rows: pd.DataFrame, similarity: int) -> pd.DataFrame:
     nodes = rows["node"].to_numpy()
     sets = [set(shingles(data).tolist()) for data in rows["text"]]
     sizes = np.array([len(s) for s in sets])
-    bits = np.frombuffer(b"".join(rows["bits"]), np.uint64).reshape(len(rows), KEPT_BITS, -1)
+    bits = _unpacked(rows["bits"])
     blocks = rows["block"].to_numpy()
     second = int(np.searchsorted(blocks, blocks[-1])) if blocks[0] != blocks[-1] else 0
     alone = rows["first_block"].iloc[0] == rows["second_block"].iloc[0]
@@ -107,13 +166,10 @@ def _link_blocks(rows: pd.DataFrame, similarity: int) -> pd.DataFrame:
             i = root[i]
         return i
 
-    share = similarity / 100
-    margin = 5 * (share * (1 - share) / (BANDS * ROWS)) ** 0.5 * 1.1
     links = []
     for i in range(len(nodes) if alone else second):
         start = i + 1 if alone else second
-        near = estimate(bits[i], bits[start:]) >= share - margin
-        near &= 100 * np.minimum(sizes[i], sizes[start:]) >= similarity * np.maximum(sizes[i], sizes[start:])
+        near = _likely(bits[i], sizes[i], bits[start:], sizes[start:], similarity)
         for j in (np.flatnonzero(near) + start).tolist():
             if find(i) != find(j):
                 common = len(sets[i] & sets[j])
@@ -123,17 +179,33 @@ def _link_blocks(rows: pd.DataFrame, similarity: int) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
+def _two_blocks(rows: DataFrame, blocks: Column) -> DataFrame:
+    """Each row once for every pair of blocks (``first_block``, ``second_block``) that its own ``block`` is in."""
+    rows = rows.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    return rows.withColumns({"first_block": F.least("block", "other"), "second_block": F.greatest("block", "other")})
+
+
+def families(nodes: DataFrame, similarity: int) -> DataFrame:
+    """``node`` and ``component`` of sets connected over likely pairs, given ``node, n_shingles, bands, bits``."""
+    banded = nodes.select("node", F.explode("bands").alias("band"))
+    members = (F.count("*").alias("n"), F.min("node").alias("least"), F.max("node").alias("greatest"))
+    shared = banded.groupBy("band").agg(*members, F.bit_xor(F.xxhash64("node")).alias("mark")).where("n > 1")
+    # Similar sets share many bands.  Of bands that hold the same sets, one is enough.
+    shared = shared.groupBy("n", "least", "greatest", "mark").agg(F.min("band").alias("band")).select("band", "n")
+    placed = _two_blocks(banded.join(shared, "band"), F.ceil(F.col("n") / BAND_BLOCK))
+    placed = placed.select("node", F.xxhash64("band", "first_block", "second_block").alias("part"))
+    placed = placed.join(nodes.select("node", "n_shingles", "bits"), "node")
+    placed = placed.repartition("part").sortWithinPartitions("part")
+    return components(placed.mapInPandas(lambda batches: _tie_batches(batches, similarity), "a long, b long"))
+
+
 def _family_links(families: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
     """Links between the sets of each family, given their nodes and all texts."""
     sized = families.groupBy("family").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("s"))
     blocks = F.greatest(F.ceil(F.col("n") / BLOCK_DOCS), F.ceil(F.col("s") / BLOCK_SHINGLES))
-    placed = families.join(sized.select("family", blocks.alias("blocks")), "family")
-    placed = placed.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    members = placed.join(texts, ["node", "text_hash"]).withColumn("other", other)
-    members = members.withColumns(
-        {"first_block": F.least("block", "other"), "second_block": F.greatest("block", "other")}
-    )
+    placed = families.join(sized.select("family", blocks.alias("__blocks")), "family").join(texts, ["node", "text_hash"])
+    members = _two_blocks(placed, F.col("__blocks"))
     link = lambda rows: _link_blocks(rows, similarity)
     return members.groupBy("family", "first_block", "second_block").applyInPandas(link, "a long, b long")
 
@@ -160,13 +232,9 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     copies = known.join(alike, "set_hash").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
     nodes = known.join(alike.withColumnRenamed("node", "doc_id"), ["set_hash", "doc_id"])
     nodes = nodes.dropDuplicates(["doc_id", "set_hash"]).withColumnRenamed("doc_id", "node")
-    banded = nodes.select("node", F.explode("bands").alias("band"))
-    least = banded.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("greatest"))
-    ties = banded.join(least.where("least != greatest"), "band").where("node != least")
-    families = components(ties.select(F.col("node").alias("a"), F.col("least").alias("b")))
-    families = families.join(nodes.select("node", "text_hash", "n_shingles", "bits"), "node")
-    families = families.withColumnRenamed("component", "family").checkpoint()
-    links = _family_links(families, texts.withColumnRenamed("doc_id", "node"), similarity)
+    related = families(nodes, similarity).withColumnRenamed("component", "family")
+    related = related.join(nodes.select("node", "text_hash", "n_shingles", "bits"), "node").checkpoint()
+    links = _family_links(related, texts.withColumnRenamed("doc_id", "node"), similarity)
     groups = components(links.union(copies)).withColumnRenamed("node", "doc_id")
     found = signed.select("doc_id", "n_shingles").join(groups, "doc_id", "left")
     component = F.coalesce("component", "doc_id")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import numpy as np
 
@@ -92,6 +93,21 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
     assert found == plain_groups(docs)
 
 
+def test_pages_of_one_template_form_no_family(spark, monkeypatch):
+    """Pages made up of a shared half and words of their own, and a near copy of every hundredth."""
+    monkeypatch.setattr(neardup, "BAND_BLOCK", 300)
+    template = [f"t{x}" for x in range(100)]
+    pages = {i: template + [f"p{i}x{k}" for k in range(50)] for i in range(2_000)}
+    pages |= {10_000 + i: [*pages[i][:-1], "end"] for i in range(0, 2_000, 100)}
+    signed = [(i, *neardup._sign(" ".join(words).encode())) for i, words in pages.items()]
+    rows = [(i, n, [int(b) for b in bands], bits) for i, n, _, bands, bits in signed]
+    nodes = spark.createDataFrame(rows, "node long, n_shingles long, bands array<long>, bits binary")
+    found = {r["node"]: r["component"] for r in neardup.families(nodes, 85).collect()}
+    sizes = Counter(found.values())
+    assert max(sizes.values()) <= 4
+    assert all(found[i] == found[10_000 + i] for i in range(0, 2_000, 100))
+
+
 def test_the_pipeline_drops_copies_from_four_fifths_up(spark):
     """A text and its start: 96 shingles, of which the shorter holds 79, 78 (0.81) or 76 (0.79)."""
     words = {i: [f"w{i}x{k}" for k in range(100)] for i in (1, 2, 3)}
