@@ -39,7 +39,11 @@ def _windows(docs: DataFrame, run_words: int) -> DataFrame:
             F.max("pos").over(frame).alias("last"),
             F.sum("words").over(frame).alias("n"),
             F.min(F.struct("h", "pos")).over(frame).alias("least"),
-            F.xxhash64(F.collect_list("h").over(frame)).alias("content"),
+            # Two hashes: among very many windows, one of 64 bits would match by chance.
+            F.transform(
+                F.array(F.collect_list("h").over(frame)),
+                lambda hashes: F.struct(F.xxhash64(hashes).alias("a"), F.xxhash64(F.lit(1), hashes).alias("b")),
+            )[0].alias("content"),
         )
 
     both = lines.select(*DOC, F.array(over(onward), over(back)).alias("windows"))
