@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanmart.plans import analysis, audit, history, incremental, issues, lineage, marts, recovery, refresh, staging
+from cleanmart.plans import analysis, audit, check_history, history, incremental, issues, lineage, marts, recovery, refresh, staging
 from cleanmart.plans.build import Models
 from cleanmart.session import path_join, run_together, state_dir, warehouse_dir, warehouse_root
 from cleanmart.sources.store import is_current, publish_table, scan_table
@@ -198,6 +198,11 @@ def run_source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return results
 
 
+def source_check_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the source checks would have reported at the end of each day with a delivery."""
+    return check_history.source_check_history(read_raw_tables(spark, data_dir))
+
+
 def run_mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = _published_marts(spark, data_dir)
     results, _ = audit.run_mart_checks(spark, tables, warehouse_dir(spark, data_dir))

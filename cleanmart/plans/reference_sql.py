@@ -401,6 +401,48 @@ def _graded(checks: list[tuple[str, str, str]]) -> str:
 RUN_SOURCE_CHECKS_SQL = _graded(SOURCE_CHECK_SQL)
 RUN_MART_CHECKS_SQL = _graded(MART_CHECK_SQL)
 
+_LOAD_DATE = "CAST(timezone('UTC', loaded_at) AS DATE)"
+_REPEATED = {
+    "check_project_id_unique": ("projects", "project_id", "project_id IS NOT NULL"),
+    "check_employee_id_unique": ("employees", "employee_id", "employee_id IS NOT NULL"),
+    "check_timesheet_key_unique": ("timesheets", "employee_id, project_id, date", "true"),
+}
+_ORPHANED = {"check_timesheet_employee_known": ("employee_id", "employees"), "check_timesheet_project_known": ("project_id", "projects")}
+
+
+def _failing_days(name: str, offenders: str) -> str:
+    """One row per failure of a check: the day from which it counts, and the one from which it no longer does."""
+    if name in _REPEATED:
+        table, key, kept = _REPEATED[name]
+        return f"""SELECT '{name}' AS check_name, day AS since, CAST(NULL AS DATE) AS until FROM (
+            SELECT {_LOAD_DATE} AS day, row_number() OVER (PARTITION BY {key} ORDER BY loaded_at) AS place
+            FROM {table} WHERE {kept}) WHERE place = 2"""
+    if name in _ORPHANED:
+        key, parent = _ORPHANED[name]
+        return f"""SELECT '{name}', {_LOAD_DATE}, known FROM timesheets
+            LEFT JOIN (SELECT {key}, min({_LOAD_DATE}) AS known FROM {parent} GROUP BY {key}) USING ({key})
+            WHERE {key} IS NOT NULL"""
+    if name == "check_employee_role_accepted":
+        return f"""SELECT '{name}', min({_LOAD_DATE}), NULL FROM employees
+            WHERE role IS NOT NULL AND role NOT IN {ALLOWED_ROLES_SQL} GROUP BY role"""
+    return f"SELECT '{name}', {_LOAD_DATE}, NULL FROM ({offenders})"
+
+
+SOURCE_CHECK_HISTORY_SQL = (
+    "WITH failing AS ("
+    + "\nUNION ALL\n".join(_failing_days(name, sql) for name, _, sql in SOURCE_CHECK_SQL)
+    + f"""), days AS (
+    SELECT {_LOAD_DATE} AS load_date FROM projects UNION SELECT {_LOAD_DATE} FROM employees UNION SELECT {_LOAD_DATE} FROM timesheets),
+checks AS (SELECT * FROM (VALUES {", ".join(f"('{name}', '{severity}')" for name, severity, _ in SOURCE_CHECK_SQL)}) AS c(check_name, severity)),
+spans AS (SELECT check_name, since, until, count(*) AS n FROM failing WHERE until IS NULL OR until > since GROUP BY ALL),
+counted AS (
+    SELECT load_date, c.check_name, severity, CAST(coalesce(sum(n), 0) AS BIGINT) AS failures
+    FROM days CROSS JOIN checks c
+    LEFT JOIN spans s ON s.check_name = c.check_name AND since <= load_date AND (until IS NULL OR until > load_date)
+    GROUP BY ALL)
+SELECT *, CASE WHEN failures = 0 THEN 'pass' ELSE severity END AS status FROM counted"""
+)
+
 ORPHAN_KEY_SUMMARY_SQL = """
 SELECT 'employee' AS id_kind, employee_id AS value, CAST(count(*) AS BIGINT) AS rows,
        min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded
@@ -635,6 +677,7 @@ FROM aged"""
 
 # Query name -> statement, for every query whose result this module states.
 REFERENCE_SQL = {
+    "source_check_history": SOURCE_CHECK_HISTORY_SQL,
     "stage_projects": STAGE_PROJECTS_SQL,
     "stage_employees": STAGE_EMPLOYEES_SQL,
     "stage_timesheets": STAGE_TIMESHEETS_SQL,
