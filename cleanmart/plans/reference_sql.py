@@ -401,6 +401,17 @@ def _graded(checks: list[tuple[str, str, str]]) -> str:
 RUN_SOURCE_CHECKS_SQL = _graded(SOURCE_CHECK_SQL)
 RUN_MART_CHECKS_SQL = _graded(MART_CHECK_SQL)
 
+
+
+def withdrawal_sql(source_file: str) -> str:
+    """Accepted timesheets lost and gained without the file that ``source_file``, a statement, names."""
+    before = _WITH + " SELECT * FROM accepted"
+    after = before.replace("FROM timesheets", "FROM (SELECT * FROM timesheets WHERE source_file IS DISTINCT FROM (SELECT * FROM withdrawn))")
+    return f"""WITH withdrawn AS ({source_file}), before AS ({before}), after AS ({after})
+SELECT 'removed' AS change, * FROM (SELECT * FROM before EXCEPT ALL SELECT * FROM after)
+UNION ALL SELECT 'restored', * FROM (SELECT * FROM after EXCEPT ALL SELECT * FROM before)"""
+
+
 _LOAD_DATE = "CAST(timezone('UTC', loaded_at) AS DATE)"
 _REPEATED = {
     "check_project_id_unique": ("projects", "project_id", "project_id IS NOT NULL"),
