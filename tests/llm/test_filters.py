@@ -92,6 +92,41 @@ def test_numbers_of_equal_form_are_told_apart(spark, orders, phones):
     assert (found[0], found[1]) == ("local_phone:4:14", "")
 
 
+def test_names_addresses_and_identity_numbers(spark):
+    """Made-up people, streets and numbers, each beside others of the same look."""
+    people = ["Mary Johnson", "Peter Miller", "Anna K. Schmidt", "Carlos Ruiz", "Sophie Bernard", "Susan Clark"]
+    rows = []
+    for i in range(60):
+        rows += [f"please ask Mr {people[i % 6]} about it", f"signed {people[i % 6]} yesterday"]
+        rows += ["we went to Green Valley by bus", "the town near Silver Lake was quiet"]
+        rows += [f"ship to {i + 1} Oak Street, 9021{i % 10} soon", f"my address is {i + 1} Maple Avenue"]
+        rows += [f"met on {i % 28 + 1} January Morning there", f"chapter {i} Results follow"]
+        rows += [f"my SSN is 12{i % 10}-4{i % 10}-67{i % 90 + 10} ok", f"order number AB{1_000_000 + i} shipped", f"part 000-4{i % 10}-1234 fits"]
+    wanted = {
+        "ask Mr Mary Johnson now": "person:7:19",
+        "they met Thomas Weber again": "person:9:21",
+        "back to Green Valley": "",
+        "sent to 7 Elm Road today": "address:8:18",
+        "lives at Hauptstraße 12, 10115 Berlin": "address:9:30",
+        "on 7 January Morning": "",
+        "IBAN DE89 3704 0044 0532 0130 00": "identity:5:32",
+        "code DE88 3704 0044 0532 0130 00": "",  # its check digits are wrong
+        "SSN 123-45-6789": "identity:4:15",
+        "part 000-45-1234": "",
+    }
+    docs = spark.createDataFrame(list(enumerate([*wanted, *rows])), "doc_id long, text string")
+    found = {r["doc_id"]: r["spans"] for r in personal.find_personal_data(docs).collect()}
+    assert {text: found[i] for i, text in enumerate(wanted)} == wanted
+
+
+def test_many_matches_in_one_text(spark):
+    """Made-up addresses and numbers; every one keeps its place."""
+    one, n = "🙂 a@b.de 0123456789 ", 30_000
+    docs = spark.createDataFrame([(1, one * n)], "doc_id long, text string")
+    row = personal._with_spans(docs).selectExpr("size(email) AS n", "email[29999].start AS mail", "size(local_phone) AS m", "local_phone[29999].end AS number").first()
+    assert tuple(row) == (n, len(one) * (n - 1) + 2, n, len(one) * n - 1)
+
+
 def plain_contamination(text: str | None, items: list[tuple]) -> tuple[int, int, list[str]]:
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     words, hit, ids = split(text), set(), set()
