@@ -28,3 +28,8 @@ def test_stored_tables_are_compressed_well(spark, tmp_path):
     folder = make_inputs(spark, str(tmp_path))
     jobs.build_fact_timesheets(spark, folder)
     assert _codecs(warehouse_dir(spark, folder)) == {"ZSTD"}
+
+
+def test_staging_moves_only_what_it_keeps(spark, tmp_path):
+    plan = _plan(staging.stage_timesheets(Models.from_dir(spark, make_inputs(spark, str(tmp_path))).raw["timesheets"]))
+    assert "partial_min" in plan and "loaded_at" not in plan and "source_file" not in plan
