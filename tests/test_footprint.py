@@ -33,3 +33,38 @@ def test_stored_tables_are_compressed_well(spark, tmp_path):
 def test_staging_moves_only_what_it_keeps(spark, tmp_path):
     plan = _plan(staging.stage_timesheets(Models.from_dir(spark, make_inputs(spark, str(tmp_path))).raw["timesheets"]))
     assert "partial_min" in plan and "loaded_at" not in plan and "source_file" not in plan
+
+
+def test_one_table_is_built_without_storing_rows_on_the_way(spark, tmp_path):
+    folder = make_inputs(spark, str(tmp_path))
+    target = warehouse_dir(spark, folder)
+    assert jobs.build_fact_timesheets(spark, folder).count() == 5
+    assert not table_exists(spark, target, "staging", "stg_timesheets")
+    assert not table_exists(spark, target, "intermediate", "int_timesheets_validated")
+    assert jobs.accept_timesheets(spark, folder).count() == 5
+    assert table_exists(spark, target, "intermediate", "int_timesheets_validated")
+
+
+def test_facts_stay_in_place_when_dimensions_are_small(spark, tmp_path):
+    folder = make_inputs(spark, str(tmp_path))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(Models.from_dir(spark, folder).fct_timesheets)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_keys_are_compared_exactly(spark):
+    contract = CONTRACTS["agg_hours_per_project_monthly"]
+    columns = "project_id string, month date"
+
+    def key_ok(*rows) -> bool:
+        return contract_status(spark.createDataFrame(rows, columns), contract).key_ok
+
+    may, june = dt.date(2023, 5, 1), dt.date(2023, 6, 1)
+    assert key_ok(("P1", may), ("P1", june), ("P2", may))
+    assert not key_ok(("P1", may), ("P1", june), ("P1", may))
+    assert not key_ok(("P1", may), (None, may))
+    assert key_ok()
