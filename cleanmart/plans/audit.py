@@ -229,6 +229,12 @@ def run_single_check(spark: SparkSession, tables: dict[str, DataFrame], name: st
     return run_checks(spark, tables, [chk], target)[name]
 
 
+def tables_of(name: str) -> list[str]:
+    """The tables that a relationship check reads: child and parent."""
+    chk = CHECKS_BY_NAME[name]
+    return [chk.table, chk.column.rpartition(" -> ")[2]]
+
+
 def severity_of(name: str) -> str:
     return CHECKS_BY_NAME[name].severity
 
@@ -241,5 +247,6 @@ __all__ = [
     "run_single_check",
     "run_source_checks",
     "severity_of",
+    "tables_of",
     "validation_issues_report",
 ]

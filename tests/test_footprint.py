@@ -45,6 +45,12 @@ def test_one_table_is_built_without_storing_rows_on_the_way(spark, tmp_path):
     assert table_exists(spark, target, "intermediate", "int_timesheets_validated")
 
 
+def test_a_check_builds_only_what_it_reads(spark, tmp_path):
+    folder = make_inputs(spark, str(tmp_path))
+    assert jobs.check_fact_project_known(spark, folder).count() == 0
+    assert not table_exists(spark, warehouse_dir(spark, folder), "marts", "agg_hours_per_project_monthly")
+
+
 def test_facts_stay_in_place_when_dimensions_are_small(spark, tmp_path):
     folder = make_inputs(spark, str(tmp_path))
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
