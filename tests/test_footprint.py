@@ -74,3 +74,11 @@ def test_keys_are_compared_exactly(spark):
     assert not key_ok(("P1", may), ("P1", june), ("P1", may))
     assert not key_ok(("P1", may), (None, may))
     assert key_ok()
+
+
+def test_a_merge_leaves_no_rows_on_the_way(spark, tmp_path):
+    m = Models.from_dir(spark, make_inputs(spark, str(tmp_path / "in")))
+    state = str(tmp_path / "state")
+    assert incremental.merge_deliveries(spark, m.raw["timesheets"], m.dim_employees, m.dim_projects, state) == 1
+    assert os.listdir(os.path.join(state, "steps")) == []
+    assert _codecs(os.path.join(state, "versions", "fact")) == {"ZSTD"}
