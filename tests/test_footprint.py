@@ -82,3 +82,10 @@ def test_a_merge_leaves_no_rows_on_the_way(spark, tmp_path):
     assert incremental.merge_deliveries(spark, m.raw["timesheets"], m.dim_employees, m.dim_projects, state) == 1
     assert os.listdir(os.path.join(state, "steps")) == []
     assert _codecs(os.path.join(state, "versions", "fact")) == {"ZSTD"}
+
+
+def test_two_runs_are_compared_in_one_grouping(spark):
+    a = spark.createDataFrame([(1, None), (1, None), (2, "x"), (3, "y")], "n int, t string")
+    b = spark.createDataFrame([(1, None), (2, "x"), (4, "z"), (4, "z")], "n int, t string")
+    assert refresh.unmatched_rows(a, b) == (2, 2)
+    assert refresh.unmatched_rows(a, a) == refresh.unmatched_rows(a.limit(0), a.limit(0)) == (0, 0)
