@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 
 from cleanmart import jobs
+from cleanmart.functions import surrogate_key
 from cleanmart.operators.contracts import contract_status
 from cleanmart.plans import incremental, refresh, staging
 from cleanmart.plans.build import CONTRACTS, Models
@@ -84,6 +86,22 @@ def test_a_merge_leaves_no_rows_on_the_way(spark, tmp_path):
     assert _codecs(os.path.join(state, "versions", "fact")) == {"ZSTD"}
 
 
+def test_new_rows_meet_stored_ones_without_moving_ids(spark):
+    day, load = dt.date(2023, 5, 2), dt.datetime(2023, 6, 1)
+    columns = incremental.STORED["fact"] + ", bucket int"
+
+    def rows(*hours):
+        named = [(f"E{n}", "P1", day, Decimal(h), load, day.replace(day=1), 0) for n, h in hours]
+        plain = spark.createDataFrame(named, columns.partition(", ")[2])
+        return plain.withColumn("timesheet_id", surrogate_key("employee_id", "project_id", "date"))
+
+    merged = incremental.upserted(rows((1, 5), (3, 7)), rows((1, 8), (2, 6)))
+    plan = _plan(merged)
+    assert "Join" not in plan and plan.count("hashpartitioning(") == 1
+    assert {(r.employee_id, int(r.hours)) for r in merged.collect()} == {("E1", 5), ("E2", 6), ("E3", 7)}
+    assert merged.count() == 3 and merged.where("timesheet_id IS NULL").isEmpty()
+
+
 def test_two_runs_are_compared_in_one_grouping(spark):
     a = spark.createDataFrame([(1, None), (1, None), (2, "x"), (3, "y")], "n int, t string")
     b = spark.createDataFrame([(1, None), (2, "x"), (4, "z"), (4, "z")], "n int, t string")
