@@ -72,8 +72,11 @@ def check_relationships(df: DataFrame, column: str, to: DataFrame, field_name: s
 
 
 def check_unique_natural_key(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The key columns of each combination held by more than one row; NULLs group together."""
-    return duplicate_groups(df.select(*columns), columns).select(*columns)
+    """The key columns of each combination held by more than one row; NULLs group together.
+
+    Rows move before they are counted: few share a key, and all that a task reads may not fit its memory.
+    """
+    return duplicate_groups(df.select(*columns).repartition(*columns), columns).select(*columns)
 
 
 def hours_in_range_predicate(column: str, low: float = 0, high: float = 24) -> Column:

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 
 from cleanmart import jobs
 from cleanmart.functions import surrogate_key
+from cleanmart.operators.checks import check_unique_natural_key
 from cleanmart.operators.contracts import contract_status
 from cleanmart.plans import incremental, refresh, staging
 from cleanmart.plans.build import CONTRACTS, Models
@@ -37,6 +38,15 @@ def test_staging_moves_only_what_it_keeps(spark, tmp_path):
     assert "partial_min" in plan and "loaded_at" not in plan and "source_file" not in plan
 
 
+def test_timesheets_move_once_and_are_grouped_after_that(spark, tmp_path):
+    raw = Models.from_dir(spark, make_inputs(spark, str(tmp_path))).raw["timesheets"]
+    for grouped in (staging.stage_timesheets(raw), check_unique_natural_key(raw, staging.GROUPING_KEY)):
+        # The outline lists steps from the result down to the scan.
+        outline = _plan(grouped).split("\n\n")[0]
+        assert outline.count("Exchange") == 1
+        assert "Aggregate" in outline and "Aggregate" not in outline.partition("Exchange")[2]
+
+
 def test_one_table_is_built_without_storing_rows_on_the_way(spark, tmp_path):
     folder = make_inputs(spark, str(tmp_path))
     target = warehouse_dir(spark, folder)
