@@ -12,6 +12,7 @@ from cleanmart.sources.tables import read_raw_tables
 from cleanmart.streaming import deliveries, ingest
 from cleanmart.streaming import reference_sql as ref
 from tests.conftest import assert_same_rows, multiset
+from tests.test_approx_and_plans import _plan
 from tests.test_edge_fixture import make_inputs
 
 CASES = {
@@ -73,3 +74,9 @@ def test_the_memory_of_a_kept_row_does_not_depend_on_its_width(spark):
     wide = [(text, "P" * 3000, None, None) for text in ("E1", "E2", None)]
     keys = spark.createDataFrame(wide, "employee_id string, project_id string, date string, hours string").select(ingest.key_bytes())
     assert [len(r[0]) for r in keys.collect()] == [16] * 3 and keys.distinct().count() == 3
+
+
+def test_a_micro_batch_reads_its_rows_once_to_find_duplicates(spark, tmp_path):
+    raw = read_timesheets_with_row_id(spark, make_inputs(spark, str(tmp_path)))
+    plan = _plan(ingest.classify(raw, spark.range(3).selectExpr("unhex(md5(string(id))) AS key")))
+    assert plan.split("\n\n")[0].count("Scan parquet") == 1
