@@ -5,25 +5,28 @@ document's score is how much better, per word, the background model predicts it:
 it resembles the target.  Its own words are first taken out of the model that was trained on them;
 otherwise words that no other document has would tell only which model that was.
 
-The counts are a Spark table.  Tasks hold those of frequent words and pairs; the others are joined to
-the documents that have them.  What occurs once needs no entry: only its own document asks for it.
+Texts are dealt into parts of a few megabytes.  Each part counts its own words and pairs, and asks how often all
+other parts hold them.  Questions go to ranges of the 64-bit keys, so that one range's task sees every part that
+has a key.  Keys are sorted and sent as differences; an answer is only a count for each, in the same order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructType
 
-from cleanmart.llm.text import alphanumeric_words, forgetting, utf8, window_hashes, word_hashes
-from cleanmart.session import checkpoint_root
+from cleanmart.llm.text import alphanumeric_words, utf8, window_hashes
 
-HELD_SHARE = 1e-6
-"""Tasks hold the counts of words and pairs that make up this share of all: 1 / HELD_SHARE of each at most."""
+PART_BYTES = 8 << 20
+"""Text in one part, about; a part's words and pairs take some ten times as much memory."""
 
 PRIOR = 100.0
 """Weight of the unigram probability, in observed pairs."""
@@ -31,121 +34,166 @@ PRIOR = 100.0
 COMMON = 0.1
 """Part of a unigram probability that is the word's share of all documents, the same in both models."""
 
-COUNTS = "key long, target long, background long"
-ALL_WORDS = 0
-"""The key that counts all words."""
+QUESTIONS = "range int, part int, keys binary, target binary, background binary"
+ANSWERS = "range int, part int, target binary, background binary"
 
 
-def _keys(data: bytes) -> np.ndarray:
-    """64-bit keys of the text's words, then of its pairs of neighbouring words."""
-    words = word_hashes(alphanumeric_words(data))
-    return np.concatenate([words, window_hashes(words, 2)]).view(np.int64)
+def _pack(values: np.ndarray) -> bytes:
+    """64-bit values with all first bytes together, then all second ones, and so on: small values compress well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-@forgetting
-def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        if len(batch):
-            keys = [_keys(t) for t in batch["text"]]
-            keys = [np.append(k, np.full((len(k) + 1) // 2, ALL_WORDS)) for k in keys]
-            flags = np.repeat(batch["is_target"].to_numpy(bool), [len(k) for k in keys])
-            unique, place = np.unique(np.concatenate(keys), return_inverse=True)
-            target = np.bincount(place[flags], minlength=len(unique))
-            rest = np.bincount(place[~flags], minlength=len(unique))
-            yield pd.DataFrame({"key": unique, "target": target, "background": rest})
+def _unpack(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
 
 
-@dataclass
-class Held:
-    """Target and background counts by sorted key, and the words of each model."""
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and the place of each value among them."""
+    order = np.argsort(values)
+    ordered = values[order]
+    is_new = np.ones(len(values), bool)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    place = np.empty(len(values), np.int64)
+    place[order] = np.cumsum(is_new) - 1
+    return ordered[is_new], place
+
+
+def _sums(place: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    return np.bincount(place, values, size).astype(np.int64)
+
 
+def _apart(table: pa.Table) -> tuple[pa.ChunkedArray, pa.Table]:
+    """The ids of good texts that lie in a part, and its texts."""
+    is_text = table["text"].is_valid()
+    return table.filter(pc.invert(is_text))["doc_id"], table.filter(is_text)
+
+
+@dataclass
+class Part:
+    """The words of some texts, then their pairs of neighbouring words, as places among the distinct ones."""
+
+    sizes: np.ndarray
+    """Words of each text."""
+    follows: np.ndarray
+    """Whether a word, from the second on, is in the same text as the one before it."""
+    owner: np.ndarray
+    """The text of each word and pair."""
+    is_target: np.ndarray
     keys: np.ndarray
-    counts: np.ndarray
-    words: np.ndarray
-
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the keys are there, and the places of those."""
-        if not len(self.keys):
-            return np.zeros(len(keys), bool), np.empty(0, np.int64)
-        place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        there = self.keys[place] == keys
-        return there, place[there]
-
-    def others(self, data: bytes) -> np.ndarray:
-        """The text's distinct keys that are not there."""
-        keys = np.unique(_keys(data))
-        return keys[~self.find(keys)[0]]
-
-    def losses(
-        self, data: bytes, is_target: bool, keys: np.ndarray, target: np.ndarray, background: np.ndarray
-    ) -> tuple[int, float | None, float | None]:
-        """Words, and their mean loss in nats under both models, given the counts of the text's other keys."""
-        unique, place, own = np.unique(_keys(data), return_inverse=True, return_counts=True)
-        n, side = (len(place) + 1) // 2, 0 if is_target else 1
-        if not n:
-            return 0, None, None
-        counts = np.zeros((len(unique), 2))
-        counts[:, side] = own
-        there, held = self.find(unique)
-        counts[there] = self.counts[held]
-        counts[np.searchsorted(unique, keys)] = np.column_stack([target, background])
-        common = counts.sum(axis=1, keepdims=True) / self.words.sum()
-        counts[:, side] -= own
-        sizes = self.words.copy()
-        sizes[side] -= n
-        alone = ((1 - COMMON) * counts / np.maximum(sizes, 1) + COMMON * common)[place[:n]]
-        seen, before = counts[place[n:]], counts[place[: n - 1]]
-        chance = np.vstack([alone[:1], (seen + PRIOR * alone[1:]) / (before + PRIOR)])
-        return n, *(-np.log(chance).mean(axis=0)).tolist()
-
-
-def count(rows: DataFrame) -> tuple[DataFrame, Held]:
-    """Count the words and pairs of all texts, apart for rows whose ``is_target`` is true.
-
-    Returns the table of those that occur more than once but are not frequent, and the frequent ones.
-    """
-    checkpoint_root(rows.sparkSession)
-    counts = rows.select("text", "is_target").mapInPandas(_count, COUNTS).groupBy("key")
-    counts = counts.agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
-    total = F.col("target") + F.col("background")
-    counts = counts.where((total > 1) | (F.col("key") == ALL_WORDS)).checkpoint()
-    words = np.array(counts.where(F.col("key") == ALL_WORDS).drop("key").first() or (0, 0), np.float64)
-    counts = counts.where(F.col("key") != ALL_WORDS)
-    is_held = total >= HELD_SHARE * float(words.sum())
-    found = counts.where(is_held).toArrow().sort_by("key")
-    table = np.column_stack([found["target"].to_numpy(), found["background"].to_numpy()]).astype(np.float64)
-    return counts.where(~is_held), Held(found["key"].to_numpy(), table, words)
-
-
-def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    place: np.ndarray
+
+    @classmethod
+    def of(cls, table: pa.Table) -> Part:
+        good, table = _apart(table)
+        found = [alphanumeric_words(text) for text in table["text"].to_pylist()]
+        sizes = np.array([len(words) for words in found], np.int64)
+        hashes = (xxhash.xxh3_64_intdigest(word) for words in found for word in words)
+        words = np.fromiter(hashes, np.uint64, int(sizes.sum()))
+        text = np.repeat(np.arange(len(sizes)), sizes)
+        follows = text[1:] == text[:-1]
+        keys, place = _distinct(np.concatenate([words, window_hashes(words, 2)[follows]]))
+        owner = np.concatenate([text, text[1:][follows]])
+        return cls(sizes, follows, owner, pc.is_in(table["doc_id"], good).to_numpy(), keys, place)
+
+    def counts(self) -> list[np.ndarray]:
+        """How often the target texts and the background texts of this part hold each key."""
+        flags = self.is_target[self.owner]
+        return [_sums(self.place, side, len(self.keys)) for side in (flags, ~flags)]
+
+    def losses(self, others: list[np.ndarray], sizes: np.ndarray) -> list[np.ndarray]:
+        """Each text's mean loss in nats under both models; not a number for a text without words.
+
+        ``others`` are the counts of this part's keys in all other parts, ``sizes`` the words of each model.
+        """
+        pairs, pair = _distinct(self.place * len(self.sizes) + self.owner)
+        own = np.bincount(pair, minlength=len(pairs))[pair]
+        totals = [mine + rest for mine, rest in zip(self.counts(), others)]
+        n = int(self.sizes.sum())
+        common = (totals[0] + totals[1])[self.place[:n]] / max(sizes.sum(), 1)
+        second = np.flatnonzero(self.follows) + 1
+        found = []
+        for total, size, is_own in zip(totals, sizes, (self.is_target, ~self.is_target)):
+            counts = total[self.place] - own * is_own[self.owner]
+            left = np.maximum(size - self.sizes * is_own, 1)[self.owner[:n]]
+            chance = (1 - COMMON) * counts[:n] / left + COMMON * common
+            chance[second] = (counts[n:] + PRIOR * chance[second]) / (counts[second - 1] + PRIOR)
+            loss = np.bincount(self.owner[:n], -np.log(chance), len(self.sizes))
+            found.append(np.divide(loss, self.sizes, out=np.full(len(loss), np.nan), where=self.sizes > 0))
+        return found
+
+
+@F.pandas_udf(LongType())
+def _words(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: len(alphanumeric_words(text))).astype("int64")
+
+
+def _ask(bits: int):
+    def run(table: pa.Table) -> pa.Table:
+        """A part's keys with its own counts, for each of the ``2 ** bits`` ranges that has some."""
+        part = Part.of(table)
+        bounds = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
+        ends = np.append(np.searchsorted(part.keys, bounds), len(part.keys))
+        starts = np.append(0, ends[:-1])
+        filled = np.flatnonzero(ends > starts)
+        pieces = [slice(starts[r], ends[r]) for r in filled]
+        columns = [[_pack(np.diff(part.keys[p], prepend=np.uint64(0))) for p in pieces]]
+        columns += [[_pack(side[p]) for p in pieces] for side in part.counts()]
+        number = table["part"][0].as_py()
+        return pa.table(
+            [
+                pa.array(filled, pa.int32()),
+                pa.array([number] * len(filled), pa.int32()),
+                *[pa.array(column, pa.binary()) for column in columns],
+            ],
+            ["range", "part", "keys", "target", "background"],
+        )
+
+    return run
+
+
+def _answer(table: pa.Table) -> pa.Table:
+    """For every part that asks in this range, how often the others hold its keys."""
+    asked = [np.cumsum(_unpack(keys).view(np.uint64), dtype=np.uint64) for keys in table["keys"].to_pylist()]
+    keys, place = _distinct(np.concatenate(asked))
+    ends = np.cumsum([len(a) for a in asked])[:-1]
+    found = table.select(["range", "part"])
+    for side in ("target", "background"):
+        own = np.concatenate([_unpack(counts) for counts in table[side].to_pylist()])
+        others = _sums(place, own, len(keys))[place] - own
+        found = found.append_column(side, pa.array(map(_pack, np.split(others, ends)), pa.binary()))
+    return found
+
+
+def _score(sizes: np.ndarray):
+    def run(table: pa.Table, answers: pa.Table) -> pa.Table:
+        part, answers = Part.of(table), answers.sort_by("range")
+        none = np.empty(0, np.int64)
+        others = [np.concatenate([none, *map(_unpack, answers[side].to_pylist())]) for side in ("target", "background")]
+        target, background = (pa.array(loss, from_pandas=True) for loss in part.losses(others, sizes))
+        return pa.table([_apart(table)[1]["doc_id"], pa.array(part.sizes), target, background], ["doc_id", "n_words", "target_loss", "background_loss"])
+
+    return run
+
+
+def score_documents(docs: DataFrame, labels: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """Score every whole text against the documents labelled as of good quality.
 
     The target are the texts whose ``doc_id`` has ``quality`` 1 in ``labels``, the background all
     others.  ``score`` is ``target_loss - background_loss``, per word.  A text without words (or null)
     has null losses and a null score.  Rows that share a ``doc_id`` are scored each.
     """
-    good = labels.where("quality = 1").select("doc_id").distinct().withColumn("is_target", F.lit(True))
-    rows = docs.select("doc_id", utf8("text").alias("text")).join(good, "doc_id", "left")
-    rows = rows.withColumn("is_target", F.coalesce("is_target", F.lit(False)))
-    counts, held = count(rows)
-    shared = docs.sparkSession.sparkContext.broadcast(held)
-
-    @F.pandas_udf("array<long>")
-    def others(texts: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.others(t) for t in texts], dtype=object)
-
-    @F.pandas_udf("n_words long, target_loss double, background_loss double")
-    def losses(
-        texts: pd.Series, flags: pd.Series, keys: pd.Series, target: pd.Series, background: pd.Series
-    ) -> pd.DataFrame:
-        found = [shared.value.losses(*row) for row in zip(texts, flags, keys, target, background)]
-        return pd.DataFrame(found, columns=["n_words", "target_loss", "background_loss"])
-
-    # Rows that are equal in both ask for the same counts.
-    rows = rows.withColumn("row", F.xxhash64("doc_id", "text"))
-    asked = rows.select("row", F.explode(others("text")).alias("key")).join(counts, "key")
-    lists = [F.collect_list(name).alias(name) for name in ("key", "target", "background")]
-    joined = rows.join(asked.groupBy("row").agg(*lists), "row", "left")
-    given = [F.coalesce(name, F.array().cast("array<long>")) for name in ("key", "target", "background")]
-    scored = joined.select("doc_id", losses("text", "is_target", *given).alias("l")).select("doc_id", "l.*")
+    good = labels.where("quality = 1 AND doc_id IS NOT NULL").select(F.col("doc_id").cast(docs.schema["doc_id"].dataType)).distinct()
+    texts = docs.select("doc_id", utf8("text").alias("text"))
+    lengths = texts.select("doc_id", _words("text").alias("words"), F.octet_length("text").alias("size"))
+    lengths = lengths.join(good.withColumn("is_target", F.lit(True)), "doc_id", "left")
+    sums = [F.sum(F.when(F.col("is_target"), F.col("words"))), F.sum(F.when(F.col("is_target").isNull(), F.col("words"))), F.sum("size")]
+    target, background, size = (n or 0 for n in lengths.agg(*sums).first())
+    bits = (size // part_bytes).bit_length()
+    # The good ids go where their texts go, as rows without a text, so that texts move only once.
+    rows = texts.unionByName(good.withColumn("text", F.lit(None).cast("binary")))
+    parts = rows.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(1 << bits)).cast("int")).groupBy("part")
+    answers = parts.applyInArrow(_ask(bits), QUESTIONS).groupBy("range").applyInArrow(_answer, ANSWERS)
+    schema = StructType([docs.schema["doc_id"]]).add("n_words", LongType())
+    schema = schema.add("target_loss", DoubleType()).add("background_loss", DoubleType())
+    scored = parts.cogroup(answers.groupBy("part")).applyInArrow(_score(np.array([target, background])), schema)
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))

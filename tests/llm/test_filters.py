@@ -16,6 +16,7 @@ import pytest
 
 from cleanmart.llm import decontaminate, entropy, language, personal, urlfilter
 from cleanmart.llm.jobs import URL_RULES
+from tests.test_approx_and_plans import _plan
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -217,6 +218,17 @@ def test_rare_words_count_in_a_large_corpus(spark):
     assert found == pytest.approx(plain_scores(docs, good), abs=1e-9)
 
 
+def test_scores_are_the_same_however_texts_are_dealt(spark):
+    """Made-up texts in about a hundred parts; what moves between them are counts, not a row for every word."""
+    random = np.random.default_rng(12)
+    docs = {i: " ".join(f"w{x}" for x in random.zipf(1.4, 60)) for i in range(90)}
+    good = set(range(0, 90, 3))
+    frame = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    scored = entropy.score_documents(frame, spark.createDataFrame([(i, 1) for i in good], "doc_id int, quality int"), part_bytes=300)
+    assert {r["doc_id"]: r["score"] for r in scored.collect()} == pytest.approx(plain_scores(docs, good), abs=1e-9)
+    assert "Generate" not in _plan(scored)
+
+
 def test_cascade_answers_exactly():
     keys = np.unique(np.random.default_rng(6).integers(0, 2**63, 20_000).astype(np.uint64))
     for share in (0, 1, 300, 19_000, len(keys)):
