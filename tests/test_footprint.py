@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from cleanmart import jobs
 from cleanmart.functions import surrogate_key
 from cleanmart.operators.checks import check_unique_natural_key
-from cleanmart.operators.contracts import contract_status
+from cleanmart.operators.contracts import contract_status, placed_by_hash
 from cleanmart.plans import incremental, refresh, staging
 from cleanmart.plans.build import CONTRACTS, Models
 from cleanmart.session import warehouse_dir
@@ -74,6 +74,15 @@ def test_facts_stay_in_place_when_dimensions_are_small(spark, tmp_path):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_keys_are_not_held_in_memory_to_find_repeated_ones(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 2), ("a", 1), (None, 1), (None, 1)], "k string, n int")
+    placed = placed_by_hash(rows, ["k", "n"])
+    assert sorted(r["_place"] for r in placed.where("_hash IS NOT NULL").collect()) == [1, 1, 2]
+    assert placed.where("_hash IS NULL").count() == 2
+    outline = _plan(placed).split("\n\n")[0]
+    assert "Aggregate" not in outline and outline.count("Exchange") == 1
+
+
 def test_keys_are_compared_exactly(spark):
     contract = CONTRACTS["agg_hours_per_project_monthly"]
     columns = "project_id string, month date"
